@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from clickpulse.config import BLOOM_CAPACITY, BLOOM_FPP
 from clickpulse.functions.events import flag_or_zero
 from clickpulse.operators.first_seen import KEYS, first_sightings
+from clickpulse.functions.shipping import ship_by_value
 
 
 def bloom_size(capacity: int, fpp: float) -> tuple[int, int]:
@@ -105,3 +106,5 @@ def new_devices_by_type_bloom(
     """Per device type, the number of rows the filter reports as unseen."""
     unseen = bloom_first_sightings(rows, order_col, capacity, fpp, shards)
     return unseen.groupBy("device_type").agg(F.count(F.lit(1)).alias("new_devices"))
+
+ship_by_value(__name__)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators.dedup import latest_by_id
+from clickpulse.functions.shipping import ship_by_value
 
 
 def hash_rows(df: DataFrame, hash_key: str, field: Column, value: Column) -> DataFrame:
@@ -63,3 +64,5 @@ def hash_content(writes: DataFrame, order_col: str) -> DataFrame:
     return latest_by_id(keyed.select("_key", "value", order_col), "_key", order_col).select(
         "_key.hash_key", "_key.field", "value"
     )
+
+ship_by_value(__name__)

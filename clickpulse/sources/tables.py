@@ -14,15 +14,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a folder of parquet files of table ``name``'s schema as a stream.
 
-    New files landing in the folder become new micro-batches, at most
-    ``files_per_batch`` files each, oldest first.
+    New files landing in the folder become new micro-batches (at most
+    ``files_per_batch`` files each when given), oldest first.
     """
     schema = spark.read.parquet(table_path(folder, name)).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table_path(folder, name))
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path(folder, name))
