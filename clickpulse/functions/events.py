@@ -11,11 +11,17 @@ from clickpulse.config import STARTUP
 def is_startup(event: Column | None = None) -> Column:
     """True when the event name equals ``startup`` exactly (case and blanks matter).
 
-    A null event is not a startup; the predicate is null-safe so that callers can
-    negate it and keep events without a name.
+    A null event gives null, which a filter drops; the plain equality reaches the
+    parquet scan as a pushed filter.
     """
     event = F.col("event") if event is None else event
-    return F.coalesce(event == F.lit(STARTUP), F.lit(False))
+    return event == F.lit(STARTUP)
+
+
+def is_not_startup(event: Column | None = None) -> Column:
+    """True for every event but ``startup``, events without a name included (null-safe)."""
+    event = F.col("event") if event is None else event
+    return ~event.eqNullSafe(F.lit(STARTUP))
 
 
 def flag_or_zero(col: Column) -> Column:

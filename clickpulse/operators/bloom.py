@@ -8,12 +8,14 @@ with its lowest order value (a partially aggregated ``groupBy``, so a hot
 device costs nothing extra), and only these distinct devices are fed, in order,
 through the filters.
 
-A device type can hold most devices, so its filter is split into ``shards``
-independent filters chosen by a hash of the device; each shard receives
-``capacity / shards`` of the capacity at the same false-positive rate, which
-keeps the total memory and error of one filter of the full capacity while the
-work spreads over ``shards`` tasks per type.  Bit positions come from two
-64-bit ``xxhash64`` values computed in the JVM (double hashing).
+A device type can hold most devices, so its filter is split into shards
+chosen by a hash of the device; each shard receives ``capacity / shards`` of
+the capacity at the same false-positive rate, which keeps the total memory
+and error of one filter of the full capacity while the work spreads over the
+shards.  The shard count of a type grows with its distinct devices (at least
+``shards``, and enough that no shard receives more than ``max_group``
+devices), so no single pandas group grows with the data.  Bit positions come
+from two 64-bit ``xxhash64`` values computed in the JVM (double hashing).
 """
 
 from __future__ import annotations
@@ -38,10 +40,12 @@ def bloom_size(capacity: int, fpp: float) -> tuple[int, int]:
     return bits, hashes
 
 
-def _claimed_by_filter(bits: int, hashes: int):
+def _claimed_by_filter(capacity: int, fpp: float):
     """Per shard: walk devices in first-sighting order; report whether the filter claimed each."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        shards = int(pdf["_shards"].iloc[0])
+        bits, hashes = bloom_size(max(1, capacity // shards), fpp)
         pdf = pdf.sort_values("_order", kind="stable")
         h1 = pdf["_h1"].to_numpy(dtype=np.int64).astype(np.uint64)
         h2 = pdf["_h2"].to_numpy(dtype=np.int64).astype(np.uint64)
@@ -58,28 +62,35 @@ def _claimed_by_filter(bits: int, hashes: int):
     return run
 
 
+MAX_GROUP = 250_000
+
+
 def bloom_first_sightings(
     rows: DataFrame,
     order_col: str = "seq",
     capacity: int = BLOOM_CAPACITY,
     fpp: float = BLOOM_FPP,
     shards: int = 16,
+    max_group: int = MAX_GROUP,
 ) -> DataFrame:
     """First sightings the filters report as unseen: ``device_type, device, <order_col>``."""
-    per_shard = max(1, capacity // shards)
-    bits, hashes = bloom_size(per_shard, fpp)
-    firsts = first_sightings(rows, (order_col,)).select(
+    firsts = first_sightings(rows, (order_col,))
+    per_type = firsts.groupBy("device_type").agg(
+        F.greatest(F.lit(shards), F.ceil(F.count(F.lit(1)) / F.lit(max_group)).cast("int")).alias("_shards")
+    )
+    keyed = firsts.join(per_type, "device_type").select(
         *KEYS,
         F.col(order_col).alias("_order"),
-        F.pmod(F.xxhash64("device"), F.lit(shards)).alias("_shard"),
+        "_shards",
+        F.pmod(F.xxhash64("device"), F.col("_shards")).alias("_shard"),
         F.xxhash64("device").alias("_h1"),
         F.xxhash64("device", F.lit("clickpulse-bloom")).alias("_h2"),
     )
-    verdicts = firsts.groupBy("device_type", "_shard").applyInPandas(
-        _claimed_by_filter(bits, hashes), schema="_order long, _claimed boolean"
+    verdicts = keyed.groupBy("device_type", "_shard").applyInPandas(
+        _claimed_by_filter(capacity, fpp), schema="_order long, _claimed boolean"
     )
     unseen = verdicts.filter(~F.col("_claimed")).select(F.col("_order").alias(order_col))
-    return firsts.select(*KEYS, F.col("_order").alias(order_col)).join(unseen, order_col, "left_semi")
+    return firsts.select(*KEYS, order_col).join(unseen, order_col, "left_semi")
 
 
 def mark_first_seen_bloom(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.events import is_startup
+from clickpulse.functions.events import is_not_startup, is_startup
 
 
 def startups(events: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def non_startups(events: DataFrame, time_col: str | None = None) -> DataFrame:
     when ``time_col`` is given the predicate also mentions the event-time
     column, which keeps it above the watermark.
     """
-    keep = ~is_startup()
+    keep = is_not_startup()
     if time_col is not None:
         keep = keep | F.col(time_col).isNull()
     return events.filter(keep)

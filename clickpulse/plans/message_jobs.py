@@ -119,7 +119,7 @@ def with_copy_number(records: DataFrame) -> DataFrame:
     """Number redelivered copies of a record (same topic, partition, offset) 0, 1, ...
 
     Copies are identical, so which one is numbered first does not matter; the
-    window's groups hold only the copies of one record.
+    window's groups hold only the copies of one record, so no group is large.
     """
     w = Window.partitionBy("topic", "partition", "offset").orderBy("record_ts")
     return records.withColumn("_copy", F.row_number().over(w) - 1)
@@ -131,8 +131,8 @@ def first_seen_in_arrival_order(spark: SparkSession, folder: str, flag_col: str
     Arrival order is record time, then topic, partition and offset; a redelivered
     copy arrives after the original.
     """
-    records = with_copy_number(_records(spark, folder))
-    events = filters.startups(parse_events(records, keep=("topic", "partition", "offset", "record_ts", "_copy")))
+    parsed = parse_events(_records(spark, folder), keep=("topic", "partition", "offset", "record_ts"))
+    events = with_copy_number(filters.startups(parsed))
     flagged = first_seen.mark_first_seen(events, flag_col, ARRIVAL)
     return flagged.select(*FIRST_SEEN_COLUMNS)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.config import SLIDE_MS, TOP_N, WATERMARK_DELAY_MS, WINDOW_MS
-from clickpulse.functions.events import flag_or_zero, is_startup
+from clickpulse.functions.events import flag_or_zero, is_not_startup, is_startup
 from clickpulse.operators import geo
 from clickpulse.operators.parsing import parse_events, parse_traffic
 from clickpulse.plans import word_reports
@@ -74,7 +74,7 @@ def _watermarked_product_rows(events: DataFrame, delay_ms: int) -> DataFrame:
     Rows without a time fall out at window assignment.
     """
     timed = events.withColumn("ts", F.timestamp_millis("time")).withWatermark("ts", _interval(delay_ms))
-    keep = (~is_startup() & F.col("product.name").isNotNull()) | F.col("ts").isNull()
+    keep = (is_not_startup() & F.col("product.name").isNotNull()) | F.col("ts").isNull()
     return timed.filter(keep).select(
         "event", F.col("product.category").alias("category"), F.col("product.name").alias("product"), "ts"
     )
