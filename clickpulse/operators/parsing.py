@@ -38,7 +38,10 @@ def with_parsed_event(messages: DataFrame, value_col: str = "value") -> DataFram
     """
     raw = F.col(value_col)
     payload = F.from_json(raw, EVENT_PAYLOAD, _JSON_OPTIONS)
-    df = messages.withColumn("_j", payload)
+    # The parsed struct is produced by a one-element generator: a later filter on
+    # its fields cannot be pushed below a generator, so the JSON is parsed once
+    # per row instead of once per referenced field.
+    df = messages.select("*", F.explode(F.array(payload)).alias("_j"))
     nu, nu_ok = _number(F.col("_j.nu"), "int")
     nu2, nu2_ok = _number(F.col("_j.nu2"), "int")
     time, time_ok = _number(F.col("_j.time"), "bigint")

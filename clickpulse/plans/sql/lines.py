@@ -37,6 +37,10 @@ WHERE len(f) >= 3
   AND regexp_full_match(f[3], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') AND TRY_CAST(f[3] AS DOUBLE) IS NOT NULL
 """
 
+UNPARSED_TRAFFIC_LINES = f"""
+SELECT seq, line FROM traffic_log WHERE seq NOT IN (SELECT seq FROM ({TRAFFIC_RECORDS}))
+"""
+
 HEAVY_TRAFFIC = f"SELECT * FROM ({TRAFFIC_RECORDS}) WHERE traffic > 3000"
 
 CUMULATIVE_TRAFFIC = f"""

@@ -61,6 +61,12 @@ def startups_by_os_stream(events: DataFrame) -> DataFrame:
     )
 
 
+def startups_by_province_stream(events: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Running startup counts per located ``(province, nu)``; only startups cross the lookup join."""
+    located = geo.enrich_geo(events.filter(is_startup()).select("ip", "province", "city", "nu"), lookups)
+    return located.groupBy("province", flag_or_zero(F.col("nu")).alias("nu")).agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def enrich_geo_stream(events: DataFrame, lookups: DataFrame) -> DataFrame:
     """Events joined to the static lookup table (stream-static left join, no state)."""
     return geo.enrich_geo(events, lookups)

@@ -25,8 +25,8 @@ def test_java_split_and_trim(spark):
 
 
 def test_word_count_of_sample_line(spark):
-    lines = spark.createDataFrame([("flink,ok,flink,ok,flink,ok,flink,ok,ok",)], "line string")
-    assert rows_of(word_reports.count_words(lines)) == [("flink", 4), ("ok", 5)]
+    lines = spark.createDataFrame([("spark,ok,spark,ok,spark,ok,spark,ok,ok",)], "line string")
+    assert rows_of(word_reports.count_words(lines)) == [("ok", 5), ("spark", 4)]
 
 
 def _traffic(spark):

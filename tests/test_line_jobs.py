@@ -10,6 +10,7 @@ from tests.conftest import assert_same_rows, duck, rows_of, sql_rows
 
 CASES = [
     (traffic_reports.traffic_records, sql.TRAFFIC_RECORDS, "traffic_records"),
+    (traffic_reports.unparsed_lines, sql.UNPARSED_TRAFFIC_LINES, "unparsed_lines"),
     (traffic_reports.heavy_traffic, sql.HEAVY_TRAFFIC, "heavy_traffic"),
     (traffic_reports.cumulative_traffic, sql.CUMULATIVE_TRAFFIC, "cumulative_traffic"),
     (traffic_reports.doubled_records, sql.DOUBLED_RECORDS, "doubled_records"),
