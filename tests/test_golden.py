@@ -166,3 +166,31 @@ def test_tumbling_sum_null_values(spark):
     ts = datetime.datetime(2025, 6, 1, 0, 0, 1)
     df = spark.createDataFrame([(ts, None), (ts, None)], "read_at timestamp, value long")
     assert [r[2:] for r in rows_of(windows.tumbling_sum(df, "read_at", "value"))] == [(None, 2)]
+
+
+def test_routed_folders_hold_each_record_where_the_rule_says(spark, tmp_path):
+    doms = spark.createDataFrame([(1, "a.example"), (2, ""), (3, "search.example"), (4, "SEARCH.EXAMPLE")],
+                                 "seq long, domain string")
+    partitioning.write_routed(doms, str(tmp_path / "routed"))
+    back = spark.read.parquet(str(tmp_path / "routed")).select("seq", "partition")
+    assert sorted(tuple(r) for r in back.collect()) == [(1, 1), (2, 2), (3, 0), (4, 2)]
+    assert sorted(p.name for p in (tmp_path / "routed").iterdir() if p.is_dir()) == [
+        "partition=0", "partition=1", "partition=2"]
+
+
+def test_bloom_within_capacity_misses_at_most_the_rate(spark):
+    from clickpulse.operators.bloom import mark_first_seen_bloom, new_devices_by_type_bloom
+
+    # Made-up startups: 20,000 distinct devices of one type, a hot device repeated, a second small type.
+    rows = spark.range(0, 30000).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("d"), (F.col("id") % 20000).cast("string"))).alias("device"),
+        F.when(F.col("id") % 7 == 0, F.lit("tv")).otherwise(F.lit("phone")).alias("device_type"),
+        F.lit(0).alias("nu"),
+    )
+    exact = dict(rows_of(first_seen.new_devices_by_type(rows)))
+    approx = dict(rows_of(new_devices_by_type_bloom(rows)))
+    for t, n in exact.items():
+        assert 0.97 * n <= approx[t] <= n
+    flagged = mark_first_seen_bloom(rows).filter("nu = 1").count()
+    assert flagged == sum(approx.values())
