@@ -28,14 +28,19 @@ from clickpulse.sources import kafka
 
 @dataclass(frozen=True)
 class EtlSettings:
-    """Connection settings of the ETL job, read from a Java-style properties file."""
+    """Connection settings of the ETL job, read from a Java-style properties file.
+
+    Micro-batches run every ``trigger_interval`` (1 s), so rows reach the table
+    within a second in inserts of at most ``ETL_BATCH_ROWS`` rows; each
+    micro-batch also commits the offsets to the checkpoint.
+    """
 
     bootstrap_servers: str
     topics: str
     group_id: str = "test001"
     checkpoint: str = ""
     starting_offsets: str = "earliest"
-    trigger_interval: str = "5 seconds"
+    trigger_interval: str = "1 second"
 
     @staticmethod
     def parse(text: str) -> "EtlSettings":
@@ -48,14 +53,12 @@ class EtlSettings:
             if sep < 0:
                 continue
             props[line[:sep].strip()] = line[sep + 1:].strip()
-        interval = props.get("checkpoint.Interval", "5000")
         return EtlSettings(
             bootstrap_servers=props["bootstrap.servers"],
             topics=props["kafka.input.topics"],
             group_id=props.get("group.id", "test001"),
             checkpoint=props.get("checkpoint.fs", ""),
             starting_offsets=props.get("auto.offset.reset", "earliest"),
-            trigger_interval=f"{int(interval) // 1000} seconds",
         )
 
     @staticmethod

@@ -8,6 +8,7 @@ per key, so a replayed batch rewrites the same totals and never double counts.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,3 +55,24 @@ def read_latest_totals(spark: SparkSession, path: str, keys: list[str]) -> DataF
     rows = spark.read.parquet(path).withColumn("_key", F.struct(*keys))
     latest = latest_by_id(rows.drop(*keys), "_key", "_version")
     return latest.select("_key.*", *[c for c in latest.columns if c not in ("_key", "_version")])
+
+
+def run_with_restarts(
+    start: Callable[[], StreamingQuery], restarts: int = 2, delay_seconds: float = 5.0
+) -> StreamingQuery:
+    """Start a query and start it again after a failure, at most ``restarts`` times, ``delay_seconds`` apart.
+
+    ``start`` must use the same checkpoint folder on every call, so each restart
+    resumes input position and state where the failed run left them.
+    """
+    attempt = 0
+    while True:
+        query = start()
+        try:
+            query.awaitTermination()
+            return query
+        except Exception:
+            if attempt >= restarts:
+                raise
+            attempt += 1
+            time.sleep(delay_seconds)
