@@ -14,10 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickpulse.config import ALERT_COUNT, ALERT_LABEL_SUFFIX, ALERT_THRESHOLD, AVG_WINDOW
+from clickpulse.config import ALERT_COUNT, ALERT_LABEL_SUFFIX, ALERT_THRESHOLD, AVG_WINDOW, BLOOM_CAPACITY, BLOOM_FPP
 from clickpulse.functions.shipping import ship_by_value
+from clickpulse.operators.bloom import bloom_size
 
 
 def _sorted(frames: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -111,7 +113,7 @@ def first_seen_stream(
     def step(key, frames, state: GroupState):
         pdf = _sorted(frames, order_cols)
         flags = pdf[flag_col].fillna(0).astype("int32").to_numpy().copy()
-        has_key = key[0] is not None and key[1] is not None
+        has_key = not (pd.isna(key[0]) or pd.isna(key[1]))
         if has_key and not state.exists and len(pdf):
             flags[0] = 1
             state.update((True,))
@@ -128,4 +130,62 @@ def first_seen_stream(
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
 
+
+def first_seen_bloom_stream(
+    events: DataFrame,
+    flag_col: str,
+    order_cols: list[str],
+    columns: list[str],
+    capacity: int = BLOOM_CAPACITY,
+    fpp: float = BLOOM_FPP,
+    shards: int = 16,
+) -> DataFrame:
+    """First-seen flagging on a stream with fixed-size state: one Bloom filter per device type,
+    split into ``shards`` hash shards of ``capacity / shards`` each.
+
+    The state of a ``(device_type, shard)`` group is its bitset and never grows.
+    A device the filter claims keeps its input flag, so a new device may be
+    missed but no device is flagged twice.  Rows with a null device or device
+    type pass through unchanged.
+    """
+    bits, hashes = bloom_size(max(1, capacity // shards), fpp)
+    flag_pos = columns.index(flag_col)
+    steps = np.arange(hashes, dtype=np.uint64)
+
+    def step(key, frames, state: GroupState):
+        pdf = _sorted(frames, order_cols)
+        flags = pdf[flag_col].fillna(0).astype("int32").to_numpy().copy()
+        if not (pd.isna(key[0]) or pd.isna(key[1])) and len(pdf):
+            filt = (np.unpackbits(np.frombuffer(state.get[0], dtype=np.uint8))[:bits].astype(bool)
+                    if state.exists else np.zeros(bits, dtype=bool))
+            h1 = pdf["_h1"].to_numpy(dtype=np.int64).astype(np.uint64)
+            h2 = pdf["_h2"].to_numpy(dtype=np.int64).astype(np.uint64) | np.uint64(1)
+            positions = ((h1[:, None] + steps[None, :] * h2[:, None]) % np.uint64(bits)).astype(np.int64)
+            for i in range(len(pdf)):
+                pos = positions[i]
+                if not filt[pos].all():
+                    flags[i] = 1
+                    filt[pos] = True
+            state.update((np.packbits(filt).tobytes(),))
+        out = pdf[columns].copy()
+        out[columns[flag_pos]] = flags
+        yield out
+
+    keyed = events.withColumns(
+        {
+            "_shard": F.when(F.col("device").isNotNull(), F.pmod(F.xxhash64("device"), F.lit(shards))),
+            "_h1": F.xxhash64("device"),
+            "_h2": F.xxhash64("device", F.lit("clickpulse-bloom")),
+        }
+    )
+    schema = events.select(*columns).schema
+    return keyed.groupBy("device_type", "_shard").applyInPandasWithState(
+        step,
+        outputStructType=schema,
+        stateStructType="bits binary",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
 ship_by_value(__name__)

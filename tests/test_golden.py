@@ -194,3 +194,14 @@ def test_bloom_within_capacity_misses_at_most_the_rate(spark):
         assert 0.97 * n <= approx[t] <= n
     flagged = mark_first_seen_bloom(rows).filter("nu = 1").count()
     assert flagged == sum(approx.values())
+
+
+def test_generated_traffic_is_deterministic_and_in_range(spark):
+    from clickpulse.sources.generated import DOMAINS, traffic_records
+
+    a = traffic_records(spark, 5000, partitions=4, seed=3)
+    b = traffic_records(spark, 5000, partitions=7, seed=3)
+    assert rows_of(a) == rows_of(b)
+    stats = a.agg(F.min("traffic"), F.max("traffic"), F.countDistinct("domain"), F.count("*")).first()
+    assert 1000.0 <= stats[0] and stats[1] < 1001.0
+    assert stats[2] == len(DOMAINS) and stats[3] == 5000

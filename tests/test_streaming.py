@@ -113,3 +113,17 @@ def test_update_mode_totals_survive_restarts(spark):
     got = _run_in_batches(spark, _splits(lines, 9, 4), "value string", jobs.word_count_stream, "update", ["word"])
     expected = {"a": 12, "b": 12, "0": 4, "1": 4, "2": 4}
     assert dict(rows_of(got)) == expected
+
+
+def test_bloom_stream_matches_exact_flags_when_filters_are_roomy(spark):
+    rnd = random.Random(13)
+    rows = [(i, rnd.choice(["phone", "tv", None]), rnd.choice(["d1", "d2", "d3", "d4", None]), rnd.choice([0, 1]))
+            for i in range(60)]
+    schema = "seq long, device_type string, device string, nu int"
+    columns = ["seq", "device_type", "device", "nu"]
+    exact = rows_of(mark_first_seen(spark.createDataFrame(rows, schema), "nu").select(*columns))
+
+    def build(stream):
+        return stateful.first_seen_bloom_stream(stream, "nu", ["seq"], columns)
+
+    assert rows_of(_run_in_batches(spark, _splits(rows, 21), schema, build)) == exact
