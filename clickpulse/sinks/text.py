@@ -17,3 +17,8 @@ def tab_line(columns: list[str], prefix: str | None = None) -> Column:
 def write_lines(lines: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Write a one-column DataFrame of strings as text files under ``folder``."""
     lines.write.mode(mode).option("lineSep", "\n").text(folder)
+
+
+def print_rows(rows: DataFrame, folder: str, columns: list[str] | None = None) -> None:
+    """Write rows as tab-separated text lines (a null written ``null``): the job's printed output."""
+    write_lines(rows.select(tab_line(columns or rows.columns).alias("value")), folder)
