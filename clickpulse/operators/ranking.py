@@ -21,22 +21,3 @@ def top_products(counts: DataFrame, n: int = TOP_N) -> DataFrame:
         .filter(F.col("rank") <= n)
         .select("event", "category", "product", "cnt", "start_ms", "end_ms", F.col("rank").cast("int"))
     )
-
-
-def top_products_lists(counts: DataFrame, n: int = TOP_N) -> DataFrame:
-    """One row per window group with the ranked product and count lists.
-
-    Works on streams: a second aggregation after the windowed count keeps only
-    the sorted head of each group, using ``(-cnt, product)`` as the sort key.
-    """
-    ranked = F.slice(
-        F.sort_array(F.collect_list(F.struct((-F.col("cnt")).alias("neg"), F.col("product").alias("p")))),
-        1, n,
-    )
-    return (
-        counts.groupBy("event", "category", "start_ms", "end_ms")
-        .agg(ranked.alias("top"))
-        .select("event", "category", "start_ms", "end_ms",
-                F.transform("top", lambda x: x["p"]).alias("products"),
-                F.transform("top", lambda x: -x["neg"]).alias("counts"))
-    )

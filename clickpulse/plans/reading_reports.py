@@ -31,7 +31,7 @@ def threshold_alerts(
 
 def arrival_window_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Sum and count of readings per 5-second tumbling window of arrival time."""
-    return windows.tumbling_sum(_readings(spark, folder), "read_at", "value", "5 seconds")
+    return windows.tumbling_sum(_readings(spark, folder), "read_at", "value")
 
 
 def reading_lines(readings: DataFrame, prefix: str | None = "r") -> DataFrame:

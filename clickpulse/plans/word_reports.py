@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clickpulse.config import STOP_WORDS, WORD_COUNTS_HASH
 from clickpulse.operators import counts, ordered, tokens
 from clickpulse.sinks.kv_hash import hash_rows
-from clickpulse.sinks.topic import labelled_message
 from clickpulse.sources.tables import read_table
 
 
@@ -64,11 +63,6 @@ def space_words(lines: DataFrame, line_col: str = "value") -> DataFrame:
     return toks.select(F.col("token").alias("word"))
 
 
-def count_messages(word_counts_df: DataFrame) -> DataFrame:
-    """``word, message`` with message ``word : count``."""
-    return word_counts_df.select("word", labelled_message(F.col("word"), F.col("cnt")).alias("message"))
-
-
 def count_hash(word_counts_df: DataFrame, hash_key: str = WORD_COUNTS_HASH) -> DataFrame:
     """Hash rows: field the word, value its count."""
     return hash_rows(word_counts_df, hash_key, F.col("word"), F.col("cnt"))

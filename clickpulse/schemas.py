@@ -42,6 +42,3 @@ ETL_COLUMNS = [
     "id", "device", "device_type", "os", "event", "net", "channel", "uid",
     "nu", "nu2", "ip", "time", "version", "province", "city", "date", "hour", "written_ms",
 ]
-
-# Message records as a topic delivers them.
-MESSAGE_COLUMNS = ["topic", "partition", "offset", "value"]

@@ -1,21 +1,20 @@
 """Key-value hashes (``hash_key -> field -> value``), last write winning per field.
 
 Jobs write *totals or values, never increments*, so replaying a micro-batch
-rewrites the same values.  Two writers are provided: one that hands every row
-to a client with an ``hset`` method (one connection per partition), and one
-that keeps the hash as a versioned table whose read-back keeps the latest
-write per field.
+rewrites the same values.  Rows are handed to a client with an ``hset``
+method, one connection per partition; ``hash_content`` states what the hash
+holds after a sequence of writes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.operators.dedup import latest_by_id
 from clickpulse.functions.shipping import ship_by_value
+from clickpulse.operators.dedup import latest_by_id
 
 
 def hash_rows(df: DataFrame, hash_key: str, field: Column, value: Column) -> DataFrame:
@@ -41,23 +40,6 @@ def write_with_client(rows: DataFrame, make_client: Callable[[], object]) -> Non
     rows.foreachPartition(write_partition)
 
 
-def append_versions(rows: DataFrame, folder: str, version: int) -> None:
-    """Record one write of ``rows`` at ``version`` (a micro-batch id or a sequence number)."""
-    rows.withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(folder)
-
-
-def append_versioned(rows: DataFrame, folder: str, version_col: str) -> None:
-    """Record writes whose order is given by a column of the rows themselves."""
-    rows.withColumn("version", F.col(version_col).cast("long")).drop(version_col).write.mode("append").parquet(folder)
-
-
-def read_hash(spark: SparkSession, folder: str) -> DataFrame:
-    """Current hash content: per ``(hash_key, field)`` the value of the latest write."""
-    writes = spark.read.parquet(folder).withColumn("_key", F.struct("hash_key", "field"))
-    latest = latest_by_id(writes, "_key", "version")
-    return latest.select("hash_key", "field", "value")
-
-
 def hash_content(writes: DataFrame, order_col: str) -> DataFrame:
     """Hash content after applying ``writes`` (``hash_key, field, value, <order_col>``) in order."""
     keyed = writes.withColumn("_key", F.struct("hash_key", "field"))
