@@ -32,23 +32,26 @@ from clickpulse.streaming import jobs, runner
 CHECKPOINT_INTERVAL = "5 seconds"
 
 
-def resumable_word_count(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def resumable_word_count(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+                         restart_delay_seconds: float = 5.0) -> StreamingQuery:
     """Lower-cased comma word counts; totals and input position resume from ``checkpoint``.
 
     Micro-batches run every 5 s (each one commits offsets and state to the
-    checkpoint); after a failure the query is started again up to 2 times, 5 s apart.
+    checkpoint), or once over everything available; after a failure the query
+    is started again up to 2 times, ``restart_delay_seconds`` apart.  Totals are
+    appended per batch and read back with ``runner.read_latest_totals``.
     """
 
     def start() -> StreamingQuery:
-        return (
+        writer = (
             jobs.lower_comma_word_count_stream(lines).writeStream.outputMode("update")
             .foreachBatch(runner.latest_totals_writer(output))
             .option("checkpointLocation", checkpoint)
-            .trigger(processingTime=CHECKPOINT_INTERVAL)
-            .start()
         )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=CHECKPOINT_INTERVAL)
+        return writer.start()
 
-    return runner.run_with_restarts(start, restarts=2, delay_seconds=5.0)
+    return runner.run_with_restarts(start, restarts=2, delay_seconds=restart_delay_seconds)
 
 
 def publish_word_counts(lines: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str) -> StreamingQuery:
