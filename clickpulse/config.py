@@ -52,7 +52,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     It is read from the session (``spark.checkpoint.dir``); a job never invents a
     machine-local folder on its own.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
