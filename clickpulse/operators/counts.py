@@ -56,6 +56,22 @@ def startups_by_hour(spark: SparkSession, events: DataFrame, zone: str = "UTC")
     )
 
 
+def active_devices_by_hour(spark: SparkSession, events: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Distinct devices per calendar ``(date, hour)`` of the event time in ``zone``.
+
+    The distinct ``(date, hour, device)`` triples are found first (partially
+    aggregated, so a device with many events costs one row per task), then
+    counted per hour.
+    """
+    rows = events.filter(F.col("device").isNotNull() & F.col("time").isNotNull())
+    triples = rows.select(
+        date_string(spark, F.col("time"), zone).alias("date"),
+        hour_string(spark, F.col("time"), zone).alias("hour"),
+        "device",
+    ).distinct()
+    return triples.groupBy("date", "hour").agg(F.count(F.lit(1)).alias("devices"))
+
+
 def word_counts(tokens: DataFrame, word_col: str = "token") -> DataFrame:
     """Occurrences per word."""
     return tokens.groupBy(F.col(word_col).alias("word")).agg(F.count(F.lit(1)).alias("cnt"))

@@ -99,6 +99,19 @@ def first_seen_counts_by_os(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.groupBy("os", flag_or_zero(F.col("nu")).alias("nu")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def first_seen_counts_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """New and returning startups per located province, new meaning a first sighting within the device type."""
+    flagged = first_seen.mark_first_seen(_startups(spark, folder).select("seq", "device_type", "device", "ip",
+                                                                        "province", "city", "nu"), "nu")
+    located = geo.enrich_geo(flagged, read_table(spark, folder, "ip_lookups"))
+    return located.groupBy("province", flag_or_zero(F.col("nu")).alias("nu")).agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def hourly_active_devices(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Distinct devices with at least one event per calendar date and hour of the event time."""
+    return counts.active_devices_by_hour(spark, _events(spark, folder), zone)
+
+
 def new_devices_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct devices first seen per device type."""
     return first_seen.new_devices_by_type(_startup_flags(spark, folder))

@@ -22,7 +22,7 @@ from clickpulse.functions.timefmt import date_string, hour_string
 from clickpulse.operators import filters, geo
 from clickpulse.operators.dedup import latest_by_id
 from clickpulse.operators.parsing import parse_events
-from clickpulse.schemas import ETL_COLUMNS
+from clickpulse.schemas import ETL_COLUMNS, ETL_TABLE
 from clickpulse.sources import kafka
 
 
@@ -94,10 +94,11 @@ def jdbc_table_writer(url: str, table: str, batch_rows: int = ETL_BATCH_ROWS, pr
 
 
 def parquet_table_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending stamped rows to a parquet table."""
+    """``foreachBatch`` function appending stamped rows to a parquet table partitioned by ``date`` and ``hour``,
+    so reports over a few hours read only their folders."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stamped(batch).write.mode("append").parquet(path)
+        stamped(batch).write.mode("append").partitionBy("date", "hour").parquet(path)
 
     return write
 
@@ -122,6 +123,15 @@ def start(
     return writer.start()
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The analytics table as written, with its declared schema (partition folders are not re-typed)."""
+    return spark.read.schema(ETL_TABLE).parquet(path)
+
+
 def read_back(table: DataFrame) -> DataFrame:
-    """One row per id: the latest write wins."""
+    """One row per id: the latest write wins.
+
+    A replayed record keeps its id and event time, hence its date and hour
+    folder, so copies of an id always meet in the same partition folder.
+    """
     return latest_by_id(table, "id", "written_ms").select(*ETL_COLUMNS)

@@ -42,3 +42,8 @@ ETL_COLUMNS = [
     "id", "device", "device_type", "os", "event", "net", "channel", "uid",
     "nu", "nu2", "ip", "time", "version", "province", "city", "date", "hour", "written_ms",
 ]
+
+_ETL_TYPES = {"nu": T.IntegerType(), "nu2": T.IntegerType(), "time": T.LongType(), "written_ms": T.LongType()}
+
+# Schema of the analytics table; date and hour stay zero-padded text when read from partition folders.
+ETL_TABLE = T.StructType([T.StructField(c, _ETL_TYPES.get(c, T.StringType())) for c in ETL_COLUMNS])

@@ -24,6 +24,8 @@ CASES = [
     (app_reports.first_seen_startups, "first_seen_startups"),
     (app_reports.first_seen_counts_by_os, "first_seen_counts_by_os"),
     (app_reports.new_devices_by_type, "new_devices_by_type"),
+    (app_reports.first_seen_counts_by_province, "first_seen_counts_by_province"),
+    (app_reports.hourly_active_devices, "hourly_active_devices"),
     (app_reports.event_watermark, "event_watermark"),
 ]
 
