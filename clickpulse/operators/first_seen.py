@@ -14,7 +14,7 @@ column, which is unique and therefore spreads evenly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.events import flag_or_zero
@@ -51,6 +51,29 @@ def mark_first_seen(
     return joined.withColumn(flag_col, flagged.cast("int")).drop("_first")
 
 
+def mark_first_seen_records(
+    rows: DataFrame,
+    flag_col: str,
+    order_cols: tuple[str, ...],
+    record_key: tuple[str, ...],
+) -> DataFrame:
+    """First-seen flagging when a record can be delivered more than once.
+
+    ``record_key`` identifies a record (for example topic, partition and
+    offset); redelivered copies share it and are identical.  The first
+    sighting of each device is the record with the smallest ``order_cols``;
+    exactly one copy of that record gets ``flag_col = 1``.  The copies are
+    numbered by a window on ``record_key`` after the join on ``record_key``,
+    which reuses the join's partitioning, and each window group holds only the
+    copies of one record.
+    """
+    firsts = first_sightings(rows, order_cols).select(*record_key, F.lit(True).alias("_first"))
+    joined = rows.join(firsts, list(record_key), "left")
+    copy = F.row_number().over(Window.partitionBy(*record_key).orderBy(*order_cols))
+    flagged = F.when(F.col("_first") & (copy == 1), F.lit(1)).otherwise(flag_or_zero(F.col(flag_col)))
+    return joined.withColumn(flag_col, flagged.cast("int")).drop("_first")
+
+
 def new_devices_by_type(rows: DataFrame) -> DataFrame:
     """Distinct devices per device type, which equals its number of first sightings."""
     distinct = rows.filter(F.col("device_type").isNotNull() & F.col("device").isNotNull()).select(*KEYS).distinct()

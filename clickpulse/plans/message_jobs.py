@@ -8,7 +8,7 @@ transformation serves both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.config import OS_COUNTS_HASH, PROVINCE_COUNTS_HASH
@@ -111,29 +111,20 @@ def province_startup_counts(spark: SparkSession, folder: str, hash_key: str = PR
 
 # --- first-seen devices in arrival order --------------------------------------------------------
 
-ARRIVAL = ("record_ts", "topic", "partition", "offset", "_copy")
+ARRIVAL = ("record_ts", "topic", "partition", "offset")
+RECORD = ("topic", "partition", "offset")
 FIRST_SEEN_COLUMNS = ["topic", "partition", "offset", "device", "device_type", "os", "time", "nu", "nu2"]
 
 
-def with_copy_number(records: DataFrame) -> DataFrame:
-    """Number redelivered copies of a record (same topic, partition, offset) 0, 1, ...
-
-    Copies are identical, so which one is numbered first does not matter; the
-    window's groups hold only the copies of one record, so no group is large.
-    """
-    w = Window.partitionBy("topic", "partition", "offset").orderBy("record_ts")
-    return records.withColumn("_copy", F.row_number().over(w) - 1)
-
-
 def first_seen_in_arrival_order(spark: SparkSession, folder: str, flag_col: str = "nu") -> DataFrame:
     """Startups with ``flag_col = 1`` on each device's first startup within its type, in arrival order.
 
-    Arrival order is record time, then topic, partition and offset; a redelivered
-    copy arrives after the original.
+    Arrival order is record time, then topic, partition and offset; a
+    redelivered copy arrives after the original, so only one copy of a first
+    sighting is flagged.
     """
     parsed = parse_events(_records(spark, folder), keep=("topic", "partition", "offset", "record_ts"))
-    events = with_copy_number(filters.startups(parsed))
-    flagged = first_seen.mark_first_seen(events, flag_col, ARRIVAL)
+    flagged = first_seen.mark_first_seen_records(filters.startups(parsed), flag_col, ARRIVAL, RECORD)
     return flagged.select(*FIRST_SEEN_COLUMNS)
 
 
