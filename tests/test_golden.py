@@ -13,6 +13,7 @@ from clickpulse.operators.dedup import latest_by_id
 from clickpulse.operators.parsing import parse_traffic
 from clickpulse.plans import word_reports
 from clickpulse.sinks.kv_hash import hash_content
+from clickpulse.sources.inline import rows_in_order
 from tests.conftest import rows_of
 
 
@@ -63,10 +64,7 @@ def test_running_sum_spanning_blocks_keeps_first_time(spark):
 
 
 def test_count_window_avg_and_threshold_alert(spark):
-    pairs = spark.createDataFrame(
-        [(i + 1, k, v) for i, (k, v) in enumerate([(1, 4), (1, 5), (2, 8), (2, 4), (3, 4), (3, 6), (4, 9)])],
-        "seq long, sensor_id long, value long",
-    )
+    pairs = rows_in_order(spark, [(1, 4), (1, 5), (2, 8), (2, 4), (3, 4), (3, 6), (4, 9)], "sensor_id long, value long")
     assert [(r[0], r[2]) for r in rows_of(ordered.count_window_avg(pairs))] == [(1, 4.5), (2, 6.0), (3, 5.0)]
     a = [50, 80, 100, 40, 90, 110, 60, 20, 200]
     b = [5, 30, 100, 220, 330, 400, 340, 400, 200]
