@@ -203,3 +203,16 @@ def test_generated_traffic_is_deterministic_and_in_range(spark):
     stats = a.agg(F.min("traffic"), F.max("traffic"), F.countDistinct("domain"), F.count("*")).first()
     assert 1000.0 <= stats[0] and stats[1] < 1001.0
     assert stats[2] == len(DOMAINS) and stats[3] == 5000
+
+
+def test_calendar_fields_do_not_depend_on_session_zone(spark):
+    df = spark.createDataFrame([(1638288000000,), (0,), (1748736007231,)], "t long")
+    expected = [tuple(r) for r in df.select(date_string(spark, F.col("t")), hour_string(spark, F.col("t"))).collect()]
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Shanghai", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [tuple(r) for r in df.select(date_string(spark, F.col("t")), hour_string(spark, F.col("t"))).collect()]
+            assert got == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
