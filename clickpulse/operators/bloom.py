@@ -57,7 +57,14 @@ def _claimed_by_filter(capacity: int, fpp: float):
             pos = positions[i]
             claimed[i] = bool(filt[pos].all())
             filt[pos] = True
-        return pd.DataFrame({"_order": pdf["_order"].to_numpy(), "_claimed": claimed})
+        return pd.DataFrame(
+            {
+                "device_type": pdf["device_type"].to_numpy(),
+                "device": pdf["device"].to_numpy(),
+                "_order": pdf["_order"].to_numpy(),
+                "_claimed": claimed,
+            }
+        )
 
     return run
 
@@ -87,10 +94,10 @@ def bloom_first_sightings(
         F.xxhash64("device", F.lit("clickpulse-bloom")).alias("_h2"),
     )
     verdicts = keyed.groupBy("device_type", "_shard").applyInPandas(
-        _claimed_by_filter(capacity, fpp), schema="_order long, _claimed boolean"
+        _claimed_by_filter(capacity, fpp),
+        schema="device_type string, device string, _order long, _claimed boolean",
     )
-    unseen = verdicts.filter(~F.col("_claimed")).select(F.col("_order").alias(order_col))
-    return firsts.select(*KEYS, order_col).join(unseen, order_col, "left_semi")
+    return verdicts.filter(~F.col("_claimed")).select(*KEYS, F.col("_order").alias(order_col))
 
 
 def mark_first_seen_bloom(

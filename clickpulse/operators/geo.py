@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+
 from clickpulse.functions.shipping import ship_by_value
 
 # Largest lookup table (rows) that is shipped to every task instead of shuffled.
