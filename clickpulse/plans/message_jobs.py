@@ -111,20 +111,33 @@ def province_startup_counts(spark: SparkSession, folder: str, hash_key: str = PR
 
 # --- first-seen devices in arrival order --------------------------------------------------------
 
-ARRIVAL = ("record_ts", "topic", "partition", "offset")
-RECORD = ("topic", "partition", "offset")
+ARRIVAL = ("record_ts", "topic", "partition", "offset", "_row")
 FIRST_SEEN_COLUMNS = ["topic", "partition", "offset", "device", "device_type", "os", "time", "nu", "nu2"]
 
 
+def with_delivery_id(records: DataFrame) -> DataFrame:
+    """Tag every delivered row with ``_row``, unique among all rows.
+
+    Redelivered copies of a record are identical, so nothing else tells them
+    apart.  The id is assigned directly after the scan, from the file split
+    and the row's place in it, so every branch of a plan that reads the same
+    files sees the same ids, and a recomputed task reproduces them.  Copies can
+    then be ordered without grouping them, however many there are.
+    """
+    return records.withColumn("_row", F.monotonically_increasing_id())
+
+
 def first_seen_in_arrival_order(spark: SparkSession, folder: str, flag_col: str = "nu") -> DataFrame:
     """Startups with ``flag_col = 1`` on each device's first startup within its type, in arrival order.
 
     Arrival order is record time, then topic, partition and offset; a
     redelivered copy arrives after the original, so only one copy of a first
-    sighting is flagged.
+    sighting is flagged.  The first sighting joins back on its unique order
+    values, so no task holds all copies of a record.
     """
-    parsed = parse_events(_records(spark, folder), keep=("topic", "partition", "offset", "record_ts"))
-    flagged = first_seen.mark_first_seen_records(filters.startups(parsed), flag_col, ARRIVAL, RECORD)
+    records = with_delivery_id(_records(spark, folder))
+    parsed = parse_events(records, keep=("topic", "partition", "offset", "record_ts", "_row"))
+    flagged = first_seen.mark_first_seen(filters.startups(parsed), flag_col, ARRIVAL)
     return flagged.select(*FIRST_SEEN_COLUMNS)
 
 

@@ -58,3 +58,20 @@ def test_parse_edge_cases(spark):
     empty = parsed[3]
     assert (empty["nu"], empty["nu2"], empty["time"], empty["device"]) == (0, 0, 0, None)
     assert parsed[0]["device_type"] == "t0"
+
+
+def test_many_copies_of_a_first_sighting_flag_exactly_one(spark):
+    import datetime
+
+    from clickpulse.operators import filters, first_seen
+
+    ts = datetime.datetime(2025, 6, 1, 0, 0, 0)
+    # Made-up deliveries: one startup record redelivered 200 times, and a later startup of the same device.
+    copies = [("t", 0, 5, '{"event":"startup","device":"d1","deviceType":"phone","nu":0}', ts)] * 200
+    later = [("t", 0, 9, '{"event":"startup","device":"d1","deviceType":"phone","nu":0}', ts + datetime.timedelta(seconds=1))]
+    df = spark.createDataFrame(copies + later, "topic string, partition int, offset bigint, value string, record_ts timestamp")
+    df = df.repartition(7)
+    parsed = parse_events(message_jobs.with_delivery_id(df), keep=("topic", "partition", "offset", "record_ts", "_row"))
+    flagged = first_seen.mark_first_seen(filters.startups(parsed), "nu", message_jobs.ARRIVAL)
+    counts = {tuple(r) for r in flagged.groupBy("offset", "nu").count().collect()}
+    assert counts == {(5, 1, 1), (5, 0, 199), (9, 0, 1)}
