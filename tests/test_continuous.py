@@ -84,3 +84,31 @@ def test_os_counts_reach_the_hash_as_totals(spark, tmp_path):
             content[(key, field)] = value
     assert content == {("os-user-cnt:2021-12-01", "iOS_1"): "2", ("os-user-cnt:2021-12-01", "null_0"): "1"}
     assert spark.read.text(log).count() >= 2
+
+
+def test_replayed_etl_batch_leaves_one_row_per_id(spark, tmp_path):
+    import datetime
+
+    from clickpulse.plans import etl
+
+    # Made-up message records and lookups: two startups (one delivered twice), one view, one malformed value.
+    ts = datetime.datetime(2025, 6, 1)
+    records = spark.createDataFrame(
+        [
+            ("app_log", 0, 1, '{"event":"startup","device":"d1","deviceType":"phone","ip":"1.1.1.1","time":1748736000000}', ts),
+            ("app_log", 0, 1, '{"event":"startup","device":"d1","deviceType":"phone","ip":"1.1.1.1","time":1748736000000}', ts),
+            ("app_log", 1, 7, '{"event":"startup","device":"d2","ip":"9.9.9.9","time":0,"nu":"1"}', ts),
+            ("app_log", 1, 8, '{"event":"view","device":"d2"}', ts),
+            ("app_log", 1, 9, '{"event":"startup"', ts),
+        ],
+        "topic string, partition int, offset bigint, value string, record_ts timestamp",
+    )
+    lookups = spark.createDataFrame([("1.1.1.1", 200, '{"province":"P","city":"PC"}')],
+                                    "ip string, status int, body string")
+    rows = etl.load_rows(spark, records, lookups)
+    write = etl.parquet_table_writer(str(tmp_path / "table"))
+    write(rows, 0)
+    write(rows, 0)  # the same micro-batch delivered again after a failure
+    table = etl.read_back(etl.read_table(spark, str(tmp_path / "table")))
+    got = {r["id"]: (r["province"], r["city"], r["date"], r["hour"], r["nu"]) for r in table.collect()}
+    assert got == {"app_log_0_1": ("P", "PC", "20250601", "00", 0), "app_log_1_7": (None, None, "19700101", "00", 1)}
