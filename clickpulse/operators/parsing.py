@@ -27,6 +27,23 @@ def _number(text: Column, type_name: str) -> tuple[Column, Column]:
     return F.coalesce(cast, F.lit(0).cast(type_name)), valid
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it has fewer splits than the session has cores.
+
+    Parsing JSON is CPU-bound per row.  A large input already arrives in many
+    more splits than cores and is left alone (no shuffle); a small one, such as a
+    single-row-group file, would otherwise be parsed by one task.
+    """
+    if df.isStreaming:
+        return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
 def with_parsed_event(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the typed event fields of a JSON message and a ``_parsed`` flag.
 
@@ -36,6 +53,7 @@ def with_parsed_event(messages: DataFrame, value_col: str = "value") -> DataFram
     parse.  Keys are case-sensitive; ``deviceType`` becomes ``device_type``;
     unknown keys are ignored.
     """
+    messages = spread_for_parsing(messages)
     raw = F.col(value_col)
     payload = F.from_json(raw, EVENT_PAYLOAD, _JSON_OPTIONS)
     # The parsed struct is produced by a one-element generator: a later filter on
