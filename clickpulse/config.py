@@ -44,6 +44,23 @@ FLUSH_INTERVAL = "1 second"
 STARTUP = "startup"
 STOP_WORDS = ("spam",)
 
+# Text forms the producers and consumers of the jobs expect.
+# A traffic record renders as: Access{time=<time>, domain='<domain>', traffic=<traffic>}
+TRAFFIC_TEXT_PARTS = ("Access{time=", ", domain='", "', traffic=", "}")
+# A text line mapped next to traffic records carries this prefix.
+LINE_TEXT_PREFIX = "String ===> "
+# Separator between a label and its value in published messages ("word : 3").
+MESSAGE_SEPARATOR = " : "
+
+# Keys of the ETL job's properties file, and its defaults.
+PROP_BROKERS = "bootstrap.servers"
+PROP_TOPICS = "kafka.input.topics"
+PROP_GROUP_ID = "group.id"
+PROP_CHECKPOINT = "checkpoint.fs"
+PROP_OFFSET_RESET = "auto.offset.reset"
+DEFAULT_GROUP_ID = "test001"
+DEFAULT_OFFSET_RESET = "earliest"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.

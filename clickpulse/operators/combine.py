@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.config import LINE_TEXT_PREFIX, TRAFFIC_TEXT_PARTS
 from clickpulse.operators.tokens import explode_tokens
 
 
@@ -20,18 +21,19 @@ def java_double_text(col: F.Column) -> F.Column:
 
 def traffic_as_text(records: DataFrame) -> DataFrame:
     """Render traffic records the way the record class prints itself."""
+    before_time, before_domain, before_traffic, end = TRAFFIC_TEXT_PARTS
     text = F.concat(
-        F.lit("Access{time="), F.coalesce(F.col("time").cast("string"), F.lit("null")),
-        F.lit(", domain='"), F.coalesce(F.col("domain"), F.lit("null")),
-        F.lit("', traffic="), F.coalesce(java_double_text(F.col("traffic")), F.lit("null")),
-        F.lit("}"),
+        F.lit(before_time), F.coalesce(F.col("time").cast("string"), F.lit("null")),
+        F.lit(before_domain), F.coalesce(F.col("domain"), F.lit("null")),
+        F.lit(before_traffic), F.coalesce(java_double_text(F.col("traffic")), F.lit("null")),
+        F.lit(end),
     )
     return records.select(text.alias("value"))
 
 
 def co_map(records: DataFrame, lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Traffic records and text lines mapped to one stream of text values."""
-    right = lines.select(F.concat(F.lit("String ===> "), F.col(line_col)).alias("value"))
+    right = lines.select(F.concat(F.lit(LINE_TEXT_PREFIX), F.col(line_col)).alias("value"))
     return traffic_as_text(records).unionByName(right)
 
 

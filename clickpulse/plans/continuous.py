@@ -26,7 +26,6 @@ from clickpulse.operators.dedup import latest_by_id
 from clickpulse.operators.parsing import parse_events
 from clickpulse.plans import message_jobs, traffic_reports, word_reports
 from clickpulse.sinks import jdbc, kv_hash
-from clickpulse.sinks.topic import labelled_message
 from clickpulse.streaming import jobs, runner
 
 CHECKPOINT_INTERVAL = "5 seconds"
@@ -56,8 +55,7 @@ def resumable_word_count(lines: DataFrame, output: str, checkpoint: str, availab
 
 def publish_word_counts(lines: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str) -> StreamingQuery:
     """Comma word counts (trimmed, case kept); every updated count goes to ``topic`` as ``word : n``, without a key."""
-    counts = jobs.comma_word_count_stream(lines)
-    messages = counts.select(labelled_message(F.col("word"), F.col("cnt")).alias("value"))
+    messages = jobs.word_count_messages_stream(lines).select("value")
     return (
         messages.writeStream.format("kafka").outputMode("update")
         .option("kafka.bootstrap.servers", bootstrap_servers)

@@ -17,7 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.config import ETL_BATCH_ROWS
+from clickpulse.config import (
+    DEFAULT_GROUP_ID,
+    DEFAULT_OFFSET_RESET,
+    ETL_BATCH_ROWS,
+    PROP_BROKERS,
+    PROP_CHECKPOINT,
+    PROP_GROUP_ID,
+    PROP_OFFSET_RESET,
+    PROP_TOPICS,
+)
 from clickpulse.functions.timefmt import date_string, hour_string
 from clickpulse.operators import filters, geo
 from clickpulse.operators.dedup import latest_by_id
@@ -37,9 +46,9 @@ class EtlSettings:
 
     bootstrap_servers: str
     topics: str
-    group_id: str = "test001"
+    group_id: str = DEFAULT_GROUP_ID
     checkpoint: str = ""
-    starting_offsets: str = "earliest"
+    starting_offsets: str = DEFAULT_OFFSET_RESET
     trigger_interval: str = "1 second"
 
     @staticmethod
@@ -54,11 +63,11 @@ class EtlSettings:
                 continue
             props[line[:sep].strip()] = line[sep + 1:].strip()
         return EtlSettings(
-            bootstrap_servers=props["bootstrap.servers"],
-            topics=props["kafka.input.topics"],
-            group_id=props.get("group.id", "test001"),
-            checkpoint=props.get("checkpoint.fs", ""),
-            starting_offsets=props.get("auto.offset.reset", "earliest"),
+            bootstrap_servers=props[PROP_BROKERS],
+            topics=props[PROP_TOPICS],
+            group_id=props.get(PROP_GROUP_ID, DEFAULT_GROUP_ID),
+            checkpoint=props.get(PROP_CHECKPOINT, ""),
+            starting_offsets=props.get(PROP_OFFSET_RESET, DEFAULT_OFFSET_RESET),
         )
 
     @staticmethod

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.config import MESSAGE_SEPARATOR
 from clickpulse.functions.text import null_as_text
 
 
-def labelled_message(label: Column, value: Column, separator: str = " : ") -> Column:
+def labelled_message(label: Column, value: Column, separator: str = MESSAGE_SEPARATOR) -> Column:
     """``label : value`` with a null on either side written as ``null``."""
     return F.concat(null_as_text(label), F.lit(separator), null_as_text(value))
 

@@ -15,6 +15,7 @@ from clickpulse.functions.events import flag_or_zero, is_not_startup, is_startup
 from clickpulse.operators import geo
 from clickpulse.operators.parsing import parse_events, parse_traffic
 from clickpulse.plans import word_reports
+from clickpulse.sinks.topic import labelled_message
 from clickpulse.streaming import stateful
 
 
@@ -40,6 +41,12 @@ def comma_word_count_stream(lines: DataFrame, line_col: str = "value") -> DataFr
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def word_count_messages_stream(lines: DataFrame, line_col: str = "value") -> DataFrame:
+    """``word, value``: every updated comma word count as the message ``word : n`` (``update`` mode)."""
+    counts = comma_word_count_stream(lines, line_col)
+    return counts.select("word", labelled_message(F.col("word"), F.col("cnt")).alias("value"))
+
+
 def space_word_count_stream(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Running counts of words split on one space, untrimmed and case kept."""
     words = word_reports.space_words(lines, line_col)
