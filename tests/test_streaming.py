@@ -6,7 +6,6 @@ import os
 import random
 import tempfile
 
-from pyspark.sql import functions as F
 
 from clickpulse.operators import ordered
 from clickpulse.operators.first_seen import mark_first_seen
