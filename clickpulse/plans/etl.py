@@ -102,12 +102,20 @@ def jdbc_table_writer(url: str, table: str, batch_rows: int = ETL_BATCH_ROWS, pr
     return write
 
 
-def parquet_table_writer(path: str) -> Callable[[DataFrame, int], None]:
+def parquet_table_writer(path: str, writers_per_hour: int = 4) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function appending stamped rows to a parquet table partitioned by ``date`` and ``hour``,
-    so reports over a few hours read only their folders."""
+    so reports over a few hours read only their folders.
+
+    Each batch is spread by ``(date, hour)`` and a hash of the id into
+    ``writers_per_hour`` groups, so an hour folder receives at most that many
+    files per batch (instead of one per task), and a busy hour still has several
+    writers.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stamped(batch).write.mode("append").partitionBy("date", "hour").parquet(path)
+        rows = stamped(batch)
+        spread = rows.repartition("date", "hour", F.pmod(F.xxhash64("id"), F.lit(writers_per_hour)))
+        spread.write.mode("append").partitionBy("date", "hour").parquet(path)
 
     return write
 
