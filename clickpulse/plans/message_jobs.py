@@ -60,6 +60,17 @@ def latest_record_per_id(spark: SparkSession, folder: str) -> DataFrame:
     return latest_by_id(rows, "id", "record_ts")
 
 
+def append_records(spark: SparkSession, folder: str, table_path: str) -> None:
+    """Append every delivered record (redelivered copies included) to a replacing table as ``id, value, record_ts``."""
+    rows = _records(spark, folder).select(kafka.record_id().alias("id"), "value", "record_ts")
+    rows.write.mode("append").parquet(table_path)
+
+
+def read_replacing_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Read a replacing table back: one row per id, the row with the greatest ``record_ts``."""
+    return latest_by_id(spark.read.parquet(table_path), "id", "record_ts")
+
+
 # --- startup counters -------------------------------------------------------------------------
 
 def startup_counts_by_os(events: DataFrame) -> DataFrame:
