@@ -1,6 +1,6 @@
 """Keyed counts of startups and words.
 
-The reference jobs count *events*, not distinct users: each startup row adds 1
+The startup counters count *events*, not distinct users: each startup row adds 1
 to its group.  Every count here is a plain ``groupBy().count()``, so Spark
 aggregates partially on the map side before the shuffle and a hot group (one
 emulator device, one operating system) costs one partial row per task.
