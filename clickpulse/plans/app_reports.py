@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.events import flag_or_zero
+from clickpulse.config import WATERMARK_DELAY_MS
+from clickpulse.functions.events import flag_or_zero, is_not_startup
 from clickpulse.operators import bloom, counts, filters, first_seen, geo, ordered, projection, ranking, windows
 from clickpulse.sources.tables import read_table
 
@@ -128,6 +129,26 @@ def new_devices_by_type_bloom(spark: SparkSession, folder: str) -> DataFrame:
     return bloom.new_devices_by_type_bloom(_startup_flags(spark, folder))
 
 
+def late_product_rows(spark: SparkSession, folder: str, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Rankable product events whose time is below the watermark in force when they arrived.
+
+    The watermark after a row is the highest event time so far (startups
+    included) minus ``delay_ms``; a row below it belongs to windows a streaming
+    ranking may already have closed.  These are the rows that can make the
+    streaming and batch rankings differ.
+    """
+    events = _events(spark, folder).select("seq", "event", "product", "time")
+    with_max = ordered.running_values(events, [], "seq", [("_max", "max", F.col("time"))])
+    watermark = F.col("_max") - F.lit(delay_ms)
+    late = with_max.filter(
+        is_not_startup() & F.col("product.name").isNotNull() & (F.col("time") < watermark)
+    )
+    return late.select(
+        "seq", "event", F.col("product.category").alias("category"), F.col("product.name").alias("product"),
+        "time", watermark.alias("watermark_ms"),
+    )
+
+
 def event_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time watermark after every event (highest time so far minus 20 s)."""
     return ordered.event_watermark(_events(spark, folder).select("seq", "time"))

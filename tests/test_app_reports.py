@@ -27,6 +27,7 @@ CASES = [
     (app_reports.first_seen_counts_by_province, "first_seen_counts_by_province"),
     (app_reports.hourly_active_devices, "hourly_active_devices"),
     (app_reports.event_watermark, "event_watermark"),
+    (app_reports.late_product_rows, "late_product_rows"),
 ]
 
 
