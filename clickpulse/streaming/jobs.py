@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.config import SLIDE_MS, TOP_N, WATERMARK_DELAY_MS, WINDOW_MS
+from clickpulse.config import SLIDE_MS, TOP_N, TUMBLE_MS, WATERMARK_DELAY_MS, WINDOW_MS
 from clickpulse.functions.events import flag_or_zero, is_not_startup, is_startup
 from clickpulse.operators import geo
 from clickpulse.operators.parsing import parse_events, parse_traffic
@@ -20,7 +20,7 @@ from clickpulse.streaming import stateful
 
 
 def _interval(ms: int) -> str:
-    return f"{ms // 1000} seconds"
+    return f"{ms} milliseconds"
 
 
 def word_count_stream(lines: DataFrame, line_col: str = "value") -> DataFrame:
@@ -136,11 +136,15 @@ def top_products_stream(events: DataFrame, n: int = TOP_N, delay_ms: int = WATER
     )
 
 
-def processing_time_sums_stream(values: DataFrame, value_col: str = "value", size: str = "5 seconds") -> DataFrame:
-    """Unkeyed sum per tumbling window of wall-clock processing time."""
+def processing_time_sums_stream(values: DataFrame, value_col: str = "value", size_ms: int = TUMBLE_MS) -> DataFrame:
+    """Unkeyed sum per tumbling window of wall-clock processing time (``update`` mode).
+
+    The processing time is taken once per micro-batch (``current_timestamp`` is
+    constant within a batch), as a clock on the receiving side would stamp it.
+    """
     stamped = values.withColumn("processed_at", F.current_timestamp())
     return (
-        stamped.groupBy(F.window("processed_at", size).alias("w"))
+        stamped.groupBy(F.window("processed_at", _interval(size_ms)).alias("w"))
         .agg(F.sum(value_col).alias("total"), F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), "total", "n")
     )
