@@ -26,3 +26,13 @@ def test_topic_records_as_text_and_ids(spark):
     assert values == [("app_log", 0, 0, '{"a":1}'), ("app_log_backfill", 12, 123456789012, None)]
     ids = rows_of(kafka.with_record_id(records))
     assert ids == [("app_log_0_0", '{"a":1}'), ("app_log_backfill_12_123456789012", None), ("other_1_5", "é")]
+
+
+def test_cli_runs_a_batch_job_to_parquet(spark, sf0001, tmp_path):
+    from clickpulse import cli
+
+    out = str(tmp_path / "startups_by_os")
+    cli.run(spark, "startups_by_os", sf0001, out)
+    written = spark.read.parquet(out)
+    assert written.columns == ["os", "nu", "cnt"]
+    assert rows_of(written) == rows_of(cli.BATCH_JOBS["startups_by_os"](spark, sf0001))
