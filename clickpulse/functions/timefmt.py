@@ -28,3 +28,34 @@ def date_string(spark: SparkSession, epoch_ms: Column, zone: str = "UTC") -> Col
 def hour_string(spark: SparkSession, epoch_ms: Column, zone: str = "UTC") -> Column:
     """Two-digit ``HH`` of an epoch-millisecond time in ``zone``."""
     return F.date_format(_wall_clock(spark, epoch_ms, zone), "HH")
+
+
+HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
+
+
+def local_epoch_ms(epoch_ms: Column, zone: str = "UTC") -> Column:
+    """The wall-clock time of ``zone`` at an instant, as milliseconds counted like epoch time.
+
+    Long arithmetic on this value gives local calendar buckets; it does not
+    depend on the session time zone.
+    """
+    if zone == "UTC":
+        return epoch_ms
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(epoch_ms), zone))
+
+
+def hour_bucket(epoch_ms: Column, zone: str = "UTC") -> Column:
+    """Local hours since 1970-01-01 00:00 (a long), for grouping by calendar hour without formatting rows."""
+    return F.floor(local_epoch_ms(epoch_ms, zone) / F.lit(HOUR_MS)).cast("long")
+
+
+def bucket_date(bucket: Column) -> Column:
+    """``yyyyMMdd`` of an hour bucket (formatted from a date, so no time zone is involved)."""
+    days = F.floor(bucket * F.lit(HOUR_MS) / F.lit(DAY_MS)).cast("int")
+    return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyyMMdd")
+
+
+def bucket_hour(bucket: Column) -> Column:
+    """Two-digit ``HH`` of an hour bucket."""
+    return F.lpad(F.pmod(bucket, F.lit(24)).cast("string"), 2, "0")

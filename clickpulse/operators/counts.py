@@ -8,11 +8,11 @@ emulator device, one operating system) costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.events import flag_or_zero
-from clickpulse.functions.timefmt import date_string, hour_string
+from clickpulse.functions.timefmt import bucket_date, bucket_hour, hour_bucket
 from clickpulse.operators.filters import startups
 
 
@@ -43,33 +43,28 @@ def startups_by_province(located: DataFrame) -> DataFrame:
     )
 
 
-def startups_by_hour(spark: SparkSession, events: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Startup rows per calendar ``(date, hour, os)`` of the event time in ``zone``."""
+def startups_by_hour(events: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Startup rows per calendar ``(date, hour, os)`` of the event time in ``zone``.
+
+    Rows are grouped by an integer hour bucket; date and hour text is formatted
+    once per group, not once per event.
+    """
     rows = startups(events).filter(F.col("time").isNotNull())
-    return (
-        rows.groupBy(
-            date_string(spark, F.col("time"), zone).alias("date"),
-            hour_string(spark, F.col("time"), zone).alias("hour"),
-            "os",
-        )
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    counted = rows.groupBy(hour_bucket(F.col("time"), zone).alias("_h"), "os").agg(F.count(F.lit(1)).alias("cnt"))
+    return counted.select(bucket_date(F.col("_h")).alias("date"), bucket_hour(F.col("_h")).alias("hour"), "os", "cnt")
 
 
-def active_devices_by_hour(spark: SparkSession, events: DataFrame, zone: str = "UTC") -> DataFrame:
+def active_devices_by_hour(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """Distinct devices per calendar ``(date, hour)`` of the event time in ``zone``.
 
-    The distinct ``(date, hour, device)`` triples are found first (partially
+    The distinct ``(hour bucket, device)`` pairs are found first (partially
     aggregated, so a device with many events costs one row per task), then
-    counted per hour.
+    counted per hour; date and hour text is formatted once per hour.
     """
     rows = events.filter(F.col("device").isNotNull() & F.col("time").isNotNull())
-    triples = rows.select(
-        date_string(spark, F.col("time"), zone).alias("date"),
-        hour_string(spark, F.col("time"), zone).alias("hour"),
-        "device",
-    ).distinct()
-    return triples.groupBy("date", "hour").agg(F.count(F.lit(1)).alias("devices"))
+    pairs = rows.select(hour_bucket(F.col("time"), zone).alias("_h"), "device").distinct()
+    counted = pairs.groupBy("_h").agg(F.count(F.lit(1)).alias("devices"))
+    return counted.select(bucket_date(F.col("_h")).alias("date"), bucket_hour(F.col("_h")).alias("hour"), "devices")
 
 
 def word_counts(tokens: DataFrame, word_col: str = "token") -> DataFrame:

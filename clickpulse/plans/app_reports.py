@@ -50,7 +50,7 @@ def startups_by_new_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 def startups_by_hour(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     """Startup counts per calendar date, hour and operating system, in ``zone``."""
-    return counts.startups_by_hour(spark, _events(spark, folder), zone)
+    return counts.startups_by_hour(_events(spark, folder), zone)
 
 
 def located_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,7 @@ def first_seen_counts_by_province(spark: SparkSession, folder: str) -> DataFrame
 
 def hourly_active_devices(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     """Distinct devices with at least one event per calendar date and hour of the event time."""
-    return counts.active_devices_by_hour(spark, _events(spark, folder), zone)
+    return counts.active_devices_by_hour(_events(spark, folder), zone)
 
 
 def new_devices_by_type(spark: SparkSession, folder: str) -> DataFrame:

@@ -216,3 +216,14 @@ def test_calendar_fields_do_not_depend_on_session_zone(spark):
             assert got == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
+
+
+def test_hour_buckets_format_like_the_calendar_fields(spark):
+    from clickpulse.functions.timefmt import bucket_date, bucket_hour, hour_bucket
+
+    df = spark.createDataFrame([(1638288000000,), (0,), (1748736007231,), (-1,), (1711846800000,)], "t long")
+    for zone in ("UTC", "Asia/Shanghai", "Asia/Kolkata", "Europe/Berlin"):
+        direct = df.select(date_string(spark, F.col("t"), zone), hour_string(spark, F.col("t"), zone)).collect()
+        b = hour_bucket(F.col("t"), zone)
+        bucketed = df.select(bucket_date(b), bucket_hour(b)).collect()
+        assert [tuple(r) for r in bucketed] == [tuple(r) for r in direct], zone
