@@ -6,6 +6,9 @@ import os
 import random
 import tempfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 
 from clickpulse.operators import ordered
 from clickpulse.operators.first_seen import mark_first_seen
@@ -50,12 +53,15 @@ def _readings(n=60):
 READING_SCHEMA = "seq long, sensor_id long, sensor string, value long"
 
 
-def test_pair_average_stream_independent_of_batches(spark):
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.integers(min_value=1, max_value=59), min_size=1, max_size=4, unique=True))
+def test_pair_average_stream_independent_of_batches(spark, cuts):
     rows = _readings()
     batch = rows_of(ordered.count_window_avg(spark.createDataFrame(rows, READING_SCHEMA)))
-    for seed in (1, 2):
-        streamed = _run_in_batches(spark, _splits(rows, seed), READING_SCHEMA, stateful.pair_average_stream)
-        assert rows_of(streamed) == batch
+    edges = sorted(cuts)
+    parts = [rows[a:b] for a, b in zip([0] + edges, edges + [len(rows)])]
+    streamed = _run_in_batches(spark, parts, READING_SCHEMA, stateful.pair_average_stream)
+    assert rows_of(streamed) == batch
 
 
 def test_threshold_alert_stream_independent_of_batches(spark):
