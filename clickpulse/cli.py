@@ -36,6 +36,7 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hourly_active_devices": app_reports.hourly_active_devices,
     "event_watermark": app_reports.event_watermark,
     "late_product_rows": app_reports.late_product_rows,
+    "late_rows_by_window": app_reports.late_rows_by_window,
     "source_kafka_values": message_jobs.topic_values,
     "source_kafka_with_id": message_jobs.record_ids,
     "parse_events": message_jobs.parsed_events,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.config import WATERMARK_DELAY_MS
+from clickpulse.config import WATERMARK_DELAY_MS, WINDOW_MS
 from clickpulse.functions.events import flag_or_zero, is_not_startup
 from clickpulse.operators import bloom, counts, filters, first_seen, geo, ordered, projection, ranking, windows
 from clickpulse.sources.tables import read_table
@@ -149,6 +149,30 @@ def late_product_rows(spark: SparkSession, folder: str, delay_ms: int = WATERMAR
     )
 
 
+def late_rows_by_window(spark: SparkSession, folder: str, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Per product and sliding window holding a late row: how many of its rows arrived after the
+    watermark had passed the window's end (``late``), and how many rows it has (``total``).
+
+    The watermark after a row is the highest event time so far, startups
+    included, minus ``delay_ms``.  ``total - late`` is what a watermarked stream
+    with no allowed lateness counts for the window when it processes one row at
+    a time.
+    """
+    events = _events(spark, folder).select("seq", "event", "product", "time")
+    with_max = ordered.running_values(events, [], "seq", [("_max", "max", F.col("time"))])
+    rows = with_max.filter(is_not_startup() & F.col("time").isNotNull() & F.col("product.name").isNotNull())
+    windowed = rows.select(
+        "event", F.col("product.category").alias("category"), F.col("product.name").alias("product"),
+        (F.col("_max") - F.lit(delay_ms)).alias("_wm"),
+        F.explode(windows.window_starts(F.col("time"))).alias("start_ms"),
+    ).withColumn("end_ms", F.col("start_ms") + F.lit(WINDOW_MS))
+    late = (F.col("end_ms") <= F.col("_wm")).cast("long")
+    counted = windowed.groupBy("event", "category", "product", "start_ms", "end_ms").agg(
+        F.sum(late).alias("late"), F.count(F.lit(1)).alias("total")
+    )
+    return counted.filter(F.col("late") > 0)
+
+
 def event_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time watermark after every event (highest time so far minus 20 s)."""
     return ordered.event_watermark(_events(spark, folder).select("seq", "time"))

@@ -28,6 +28,7 @@ CASES = [
     (app_reports.hourly_active_devices, "hourly_active_devices"),
     (app_reports.event_watermark, "event_watermark"),
     (app_reports.late_product_rows, "late_product_rows"),
+    (app_reports.late_rows_by_window, "late_rows_by_window"),
 ]
 
 
