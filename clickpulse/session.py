@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
+    # No web server: jobs report through logs and the event log.
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
