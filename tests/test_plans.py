@@ -32,11 +32,16 @@ def test_runs_without_python_and_without_single_partition(spark, sf0001, job):
     assert "SinglePartition" not in plan
 
 
-def test_watermark_prefix_is_the_only_global_step(spark, sf0001):
+GLOBAL_PREFIX_JOBS = [app_reports.event_watermark, app_reports.late_product_rows, app_reports.late_rows_by_window]
+
+
+@pytest.mark.parametrize("job", GLOBAL_PREFIX_JOBS, ids=[j.__name__ for j in GLOBAL_PREFIX_JOBS])
+def test_watermark_prefix_is_the_only_global_step(spark, sf0001, job):
     # The running maximum over all rows needs one global ordering of block totals
     # (one row per block), never of the rows themselves.
-    plan = app_reports.event_watermark(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(job(spark, sf0001))
     assert plan.count("SinglePartition") <= 1
+    assert not any(node in plan for node in PYTHON_NODES)
 
 
 def test_parquet_scans_read_only_needed_columns(spark, sf0001):
