@@ -82,3 +82,82 @@ def test_sliding_counts(spark, rows):
     got = {(r["event"], r["category"], r["product"], r["start_ms"], r["end_ms"]): r["cnt"]
            for r in windows.sliding_counts(df).collect()}
     assert got == dict(expected)
+
+
+TEXT = st.one_of(st.none(), st.sampled_from(["a", "", "é雨", "x y"]), st.integers(min_value=0, max_value=9))
+NUMBER = st.one_of(st.none(), st.integers(min_value=0, max_value=5), st.sampled_from(["1", "0", "x", "", "1.5", "07"]),
+                   st.just(1.5))
+PAYLOAD = st.fixed_dictionaries(
+    {},
+    optional={
+        "device": TEXT, "deviceType": TEXT, "os": TEXT, "event": TEXT, "ip": TEXT,
+        "nu": NUMBER, "nu2": NUMBER, "time": NUMBER,
+        "product": st.one_of(st.none(), st.fixed_dictionaries({}, optional={"category": TEXT, "name": TEXT}),
+                             st.just("p")),
+        "extra": st.just([1, 2]),
+    },
+)
+SHAPE = st.sampled_from(["plain", "blanks", "truncated", "list", "null"])
+
+
+def _expected(payload, shape):
+    """The parse rule stated directly: which payloads parse, and their typed fields."""
+    import json
+
+    if shape in ("truncated", "list", "null"):
+        return None
+
+    def number(v):
+        if v is None:
+            return 0, True
+        if isinstance(v, bool) or isinstance(v, float):
+            return None, False
+        if isinstance(v, int):
+            return v, True
+        if isinstance(v, str) and v.isdigit() and v.isascii():
+            return int(v), True
+        return None, False
+
+    def text(v):
+        return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+
+    values = {}
+    for k in ("nu", "nu2", "time"):
+        v, ok = number(payload.get(k))
+        if not ok:
+            return None
+        values[k] = v
+    product = payload.get("product")
+    if product is not None and not isinstance(product, dict):
+        return None
+    product = product or {}
+    return (text(payload.get("device")), text(payload.get("deviceType")), text(payload.get("os")),
+            text(payload.get("event")), text(payload.get("ip")), values["nu"], values["nu2"], values["time"],
+            text(product.get("category")), text(product.get("name")))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(PAYLOAD, SHAPE), min_size=1, max_size=30))
+def test_event_parsing_follows_the_rule(spark, items):
+    import json
+
+    from clickpulse.operators.parsing import parse_events
+
+    values = []
+    for payload, shape in items:
+        text = json.dumps(payload, ensure_ascii=False)
+        if shape == "blanks":
+            text = f"  {text}\n"
+        elif shape == "truncated":
+            text = text[:-1]
+        elif shape == "list":
+            text = json.dumps([payload])
+        elif shape == "null":
+            text = "null"
+        values.append(text)
+    df = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)],
+                               "topic string, partition int, offset bigint, value string")
+    got = {r["offset"]: (r["device"], r["device_type"], r["os"], r["event"], r["ip"], r["nu"], r["nu2"], r["time"],
+                         r["category"], r["product"]) for r in parse_events(df).collect()}
+    expected = {i: _expected(p, s) for i, (p, s) in enumerate(items)}
+    assert got == {i: e for i, e in expected.items() if e is not None}
