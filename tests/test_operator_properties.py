@@ -161,3 +161,53 @@ def test_event_parsing_follows_the_rule(spark, items):
                          r["category"], r["product"]) for r in parse_events(df).collect()}
     expected = {i: _expected(p, s) for i, (p, s) in enumerate(items)}
     assert got == {i: e for i, e in expected.items() if e is not None}
+
+
+BODY = st.one_of(
+    st.none(),
+    st.sampled_from(['{"province":"P","city":"C"}', '{"province":null}', '{"city":""}', '<html>', 'null', '[]',
+                     '{"province":"P"', '{"province":5,"city":"C"}', ' {"province":"Q","city":"R"} ']),
+)
+STATUS = st.sampled_from([200, 200, 429, 500, None])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(STATUS, BODY), min_size=1, max_size=20))
+def test_lookup_outcomes(spark, responses):
+    import json
+
+    from clickpulse.operators.geo import resolve_lookups
+
+    df = spark.createDataFrame([(f"ip{i}", s, b) for i, (s, b) in enumerate(responses)],
+                               "ip string, status int, body string")
+    got = {r["ip"]: (r["matched"], r["province"], r["city"]) for r in resolve_lookups(df).collect()}
+    for i, (status, body) in enumerate(responses):
+        if status is None:
+            expected = (False, None, None)
+        else:
+            try:
+                parsed = json.loads(body) if body is not None else None
+            except ValueError:
+                parsed = None
+            if status == 200 and isinstance(parsed, dict):
+                def text(v):
+                    return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+                expected = (True, text(parsed.get("province")), text(parsed.get("city")))
+            else:
+                expected = (True, "", "")
+        assert got[f"ip{i}"] == expected, (status, body)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", "z"]), st.integers(min_value=0, max_value=5)), min_size=1,
+                max_size=30))
+def test_latest_by_id(spark, rows):
+    from clickpulse.operators.dedup import latest_by_id
+
+    df = spark.createDataFrame([(k, f"{k}-{v}", v) for k, v in rows], "id string, value string, version int")
+    got = {r["id"]: (r["value"], r["version"]) for r in latest_by_id(df, "id", "version").collect()}
+    best = {}
+    for k, v in rows:
+        if k not in best or v > best[k]:
+            best[k] = v
+    assert got == {k: (f"{k}-{v}", v) for k, v in best.items()}
