@@ -211,3 +211,39 @@ def test_latest_by_id(spark, rows):
         if k not in best or v > best[k]:
             best[k] = v
     assert got == {k: (f"{k}-{v}", v) for k, v in best.items()}
+
+
+FIELD = st.sampled_from(["20250601000017", "+12", "-7", "12a", "", " 5 ", "\t3000\t", "3000.5", "-2.", ".5", "n/a",
+                         "a.example", "A.EXAMPLE", " b ", "1e3"])
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.lists(FIELD, min_size=0, max_size=5), min_size=1, max_size=30),
+       st.lists(st.booleans(), min_size=30, max_size=30))
+def test_traffic_parsing_follows_the_rule(spark, field_lists, trailing):
+    import re
+
+    from clickpulse.operators.parsing import parse_traffic
+
+    lines = [",".join(fields) + ("," if trail else "") for fields, trail in zip(field_lists, trailing)]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "seq long, line string")
+    got = {r["seq"]: (r["time"], r["domain"], r["traffic"]) for r in parse_traffic(df).collect()}
+
+    def java_split(s):
+        if s == "":
+            return [""]
+        parts = s.split(",")
+        while parts and parts[-1] == "":
+            parts.pop()
+        return parts
+
+    def trim(s):
+        return re.sub(r"^[\x00-\x20]+|[\x00-\x20]+$", "", s)
+
+    expected = {}
+    for i, line in enumerate(lines):
+        f = [trim(x) for x in java_split(line)]
+        if (len(f) >= 3 and re.fullmatch(r"[+-]?[0-9]+", f[0])
+                and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", f[2])):
+            expected[i] = (int(f[0]), f[1], float(f[2]))
+    assert got == expected
