@@ -132,3 +132,24 @@ def test_bloom_stream_matches_exact_flags_when_filters_are_roomy(spark):
         return stateful.first_seen_bloom_stream(stream, "nu", ["seq"], columns)
 
     assert rows_of(_run_in_batches(spark, _splits(rows, 21), schema, build)) == exact
+
+
+def test_stream_ranking_matches_batch_when_no_row_is_late(spark):
+    from clickpulse.operators import ranking, windows
+
+    rnd = random.Random(17)
+    rows, t = [], 0
+    for seq in range(1, 61):
+        t += rnd.randint(0, 40)
+        product = None if rnd.random() < 0.1 else ("c", rnd.choice(["p1", "p2", "p3", "p4"]))
+        rows.append((seq, rnd.choice(["view", "click", "startup"]), BASE_MS + t * 1000, product))
+    batch = ranking.top_products(windows.sliding_counts(spark.createDataFrame(rows, EVENT_SCHEMA)))
+    expected = {}
+    for r in batch.collect():
+        expected.setdefault((r["event"], r["category"], r["start_ms"]), []).append((r["rank"], r["product"], r["cnt"]))
+    expected = {k: ([p for _, p, _ in sorted(v)], [c for _, _, c in sorted(v)]) for k, v in expected.items()}
+    # Made-up closing marker: a startup far in the future closes every window.
+    closing = [(1000, "startup", BASE_MS + 10_000_000, None)]
+    got = _run_in_batches(spark, _splits(rows, 4) + [closing, []], EVENT_SCHEMA, jobs.top_products_stream)
+    ranked = {(r["event"], r["category"], r["start_ms"]): (list(r["products"]), list(r["counts"])) for r in got.collect()}
+    assert ranked == expected
