@@ -153,3 +153,22 @@ def test_stream_ranking_matches_batch_when_no_row_is_late(spark):
     got = _run_in_batches(spark, _splits(rows, 4) + [closing, []], EVENT_SCHEMA, jobs.top_products_stream)
     ranked = {(r["event"], r["category"], r["start_ms"]): (list(r["products"]), list(r["counts"])) for r in got.collect()}
     assert ranked == expected
+
+
+def test_stream_traffic_totals_match_last_running_sums(spark):
+    from clickpulse.operators.parsing import parse_traffic
+
+    rnd = random.Random(23)
+    # Made-up traffic lines, including malformed ones that both forms must skip.
+    lines = []
+    for seq in range(1, 50):
+        domain = rnd.choice(["a.example", "b.example", "", "A.EXAMPLE"])
+        traffic = rnd.choice(["3000", "12.5", "-4", "n/a"])
+        lines.append((seq, f"2025060100{seq:04d},{domain},{traffic}" if seq % 11 else "time,domain,traffic"))
+    schema = "seq long, line string"
+    running = ordered.running_sum(parse_traffic(spark.createDataFrame(lines, schema))).collect()
+    last = {}
+    for r in sorted(running, key=lambda r: r["seq"]):
+        last[r["domain"]] = (r["time"], r["traffic_sum"])
+    got = _run_in_batches(spark, _splits(lines, 31), schema, jobs.traffic_total_stream, "update", ["domain"])
+    assert {r["domain"]: (r["time"], r["traffic_sum"]) for r in got.collect()} == last
