@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.config import checkpoint_root
@@ -38,16 +38,20 @@ def stored(df: DataFrame) -> DataFrame:
 NO_ID = -(1 << 63)
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``text`` of each row, the first two without nulls.
+def id_key() -> Column:
+    """``doc_id`` without nulls."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
 
-    Rows that share a ``doc_id`` but not the text get different keys; rows equal
-    in both are interchangeable.
-    """
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                       F.xxhash64("text").alias("text_key"), "text")
+
+def text_key(*columns: str) -> Column:
+    """Tells rows apart that share a ``doc_id``; rows equal in id and key are interchangeable."""
+    return F.xxhash64("text", *columns).alias("text_key")
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(id_key(), text_key(), "text")
 
 
-def public_id():
+def public_id() -> Column:
     """``doc_id`` with its nulls restored."""
     return F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id")
