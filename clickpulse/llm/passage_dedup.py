@@ -11,16 +11,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from clickpulse.llm.byte_repeats import as_ranges
-
+from clickpulse.llm.hashing import text_bytes, word_bounds
 from clickpulse.llm.repeats import (
     WindowKind, covered_tokens, repeated_ranges, small_batches, texts_with_ranges,
 )
-from clickpulse.llm.storage import keyed_texts, public_id
+from clickpulse.llm.storage import id_key, keyed_texts, public_id, text_key
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 14
@@ -139,6 +142,33 @@ def without_known_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor:
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string").withColumn("doc_id", public_id()))
 
 
+def without_words(text: str, ranges: list[dict], window: int) -> str:
+    """Cut the covered words out of a text, each with the white space after it."""
+    raw = text_bytes(text)
+    starts, _ = word_bounds(raw)
+    gone = covered_tokens(ranges, len(starts), window)
+    change = np.zeros(len(raw) + 1, np.int8)
+    np.add.at(change, starts[gone], 1)
+    np.add.at(change, np.append(starts[1:], len(raw))[gone], -1)
+    return raw[np.cumsum(change[:-1]) == 0].tobytes().decode()
+
+
+def deduplicated_documents(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
+    """All documents, in their own columns, without the passages that ``without_known_passages`` removes.
+
+    What remains of a text keeps its white space and line ends.
+    """
+    @pandas_udf(StringType())
+    def shortened(texts: pd.Series, ranges: pd.Series) -> pd.Series:
+        return pd.Series([t if r is None or t is None else without_words(t, r, window) for t, r in zip(texts, ranges)], dtype=object)
+
+    texts = keyed_texts(docs)
+    found = repeated_ranges(texts, WindowKind("word", window, anchor), automaton_judge(window), keep_first=True)
+    per_text = found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    rows = docs.select(F.struct("*").alias("row"), id_key(), text_key()).join(per_text, ["doc_id", "text_key"], "left")
+    return rows.select(F.col("row").withField("text", shortened("row.text", "ranges")).alias("row")).select("row.*")
+
+
 def passage_report(docs: DataFrame) -> DataFrame:
     """Sizes and a digest of what ``without_known_passages`` leaves of each document."""
     return without_known_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -195,7 +195,7 @@ def texts_with_ranges(texts: DataFrame, ranges: DataFrame) -> DataFrame:
 def covered_tokens(ranges: list[dict] | None, size: int, window: int) -> np.ndarray:
     """Mask of the tokens that lie in one of the repeated windows."""
     change = np.zeros(size + 1, np.int32)
-    for r in ranges or ():
+    for r in () if ranges is None else ranges:
         change[r["low"]] += 1
         change[r["high"] + window - 1] -= 1
     return np.cumsum(change[:size]) > 0
