@@ -119,10 +119,17 @@ def document_sets(texts: DataFrame, levels: np.ndarray, size: int, percent: int)
     return texts.mapInArrow(scan, "doc_id long, text_key long, node long, size long, needed int, prefix array<long>")
 
 
-def _can_reach(percent: int, size_a: Column, place_a: Column, size_b: Column, place_b: Column, needed: Column) -> Column:
-    """Whether sets that share a shingle at these places can still have enough in common."""
-    common = F.least(size_a - place_a, size_b - place_b) + needed - 1
-    return (100 + percent) * common >= percent * (size_a + size_b)
+def _can_reach(percent: int, size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
+    """Whether sets whose rarest common shingle has these places can have enough in common."""
+    return (100 + percent) * F.least(size_a - place_a, size_b - place_b) >= percent * (size_a + size_b)
+
+
+def _share_enough(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose prefixes have as many shingles in common as the less demanding document asks for."""
+    left = nodes.select(F.col("node").alias("a"), F.col("prefix").alias("prefix_a"), F.col("needed").alias("needed_a"))
+    right = nodes.select(F.col("node").alias("b"), F.col("prefix").alias("prefix_b"), F.col("needed").alias("needed_b"))
+    both = pairs.join(left, "a").join(right, "b")
+    return both.filter(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("needed_a", "needed_b")).select("a", "b")
 
 
 @pandas_udf(LongType())
@@ -165,7 +172,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     rows = stored(document_sets(texts, shingle_levels(texts, shingle_words), shingle_words, percent))
     nodes = rows.filter("node is not null").dropDuplicates(["node"])
 
-    postings = nodes.select("node", "size", "needed", F.posexplode("prefix").alias("place", "shingle"))
+    postings = nodes.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
     earliest = F.shiftleft(F.col("place").cast("long"), 40) + F.shiftrightunsigned("node", 24)
     leaders = (postings.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min_by("node", earliest).alias("leader"), F.min_by("size", earliest).alias("leader_size"),
@@ -174,21 +181,20 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
 
     column = F.col
     proposed = shared.filter(column("node") != column("leader")).filter(
-        _can_reach(percent, column("size"), column("place"), column("leader_size"), column("leader_place"), F.lit(MOST_MATCHES)))
+        _can_reach(percent, column("size"), column("place"), column("leader_size"), column("leader_place")))
     to_leaders = linked(proposed.select(column("leader").alias("a"), column("node").alias("b")).distinct(), nodes, texts, shingle_words, percent)
 
     groups = component_roots(to_leaders)
     grouped = shared.join(groups, "node", "left").select(
-        "shingle", "node", "size", "place", "needed", F.coalesce("root", "node").alias("root"))
+        "shingle", "node", "size", "place", F.coalesce("root", "node").alias("root"))
     mixed = grouped.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     open_postings = grouped.join(mixed.select("shingle"), "shingle")
     a, b = open_postings.alias("a"), open_postings.alias("b")
-    needed = F.least("a.needed", "b.needed")
     between = (a.join(b, (column("a.shingle") == column("b.shingle")) & (column("a.node") < column("b.node"))
                       & (column("a.root") != column("b.root"))
-                      & _can_reach(percent, column("a.size"), column("a.place"), column("b.size"), column("b.place"), needed))
-               .groupBy(column("a.node").alias("a"), column("b.node").alias("b")).agg(F.count("*").alias("matches"), F.first(needed).alias("needed"))
-               .filter("matches >= needed").select("a", "b"))
+                      & _can_reach(percent, column("a.size"), column("a.place"), column("b.size"), column("b.place")))
+               .select(column("a.node").alias("a"), column("b.node").alias("b")).distinct())
+    between = _share_enough(between, nodes)
     links = to_leaders.unionByName(linked(between, nodes, texts, shingle_words, percent))
 
     roots = component_roots(links)
