@@ -132,7 +132,8 @@ def repeated_ranges(texts: DataFrame, kind: WindowKind, judge: Judge, keep_first
     it, in order of ``doc_id``; otherwise every occurrence of a repeated window counts.
     """
     rows = passage_rows(texts, kind)
-    shared = rows.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Stored, so that Spark can split the join where one anchor has very many passages.
+    shared = stored(rows.groupBy("anchor").count().filter("count > 1").select("anchor"))
     members = stored(rows.join(shared, "anchor"))
 
     classes = members.groupBy("anchor", "content").agg(
