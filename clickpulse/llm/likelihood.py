@@ -25,7 +25,7 @@ from clickpulse.llm.storage import stored
 
 VOCABULARY = 1024
 #: Words whose counts every task holds.
-SHARED_COUNTS = 1 << 19
+SHARED_COUNTS = 1 << 17
 #: Training goes over this many disjoint parts of the corpus, one after another, each 1 in ``PART_OF`` documents.
 PARTS = 2
 PART_OF = 16

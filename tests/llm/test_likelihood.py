@@ -60,7 +60,7 @@ def test_training_learns_an_order():
     assert log_likelihoods(trainer.network, documents[:1], 1)[0] > before / 4
 
 
-@pytest.mark.parametrize("shared", [1 << 19, 20])
+@pytest.mark.parametrize("shared", [1 << 17, 20])
 def test_counts_equal_brute_force(spark, monkeypatch, shared):
     monkeypatch.setattr("clickpulse.llm.likelihood.SHARED_COUNTS", shared)
     rows = passages(21)
