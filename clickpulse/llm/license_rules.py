@@ -15,6 +15,8 @@ class Signature(NamedTuple):
     gate: str
     pattern: str
     confidence: float
+    #: A piece of text that every match holds. Most have the same, so few pieces are looked for.
+    hint: str
 
 
 #: Base phrases, found in any context: phrase and label.
@@ -76,8 +78,14 @@ def _version(version: str) -> str:
 
 
 def _named(label: str, gate: str, names: str, versions: str, confidence: float, grant: str) -> list[Signature]:
+    hint = "licen" if all("licen" in name for name in names.split("|")) else gate
     labels = [(f"{label}-{v}", _version(v)) for v in versions.split()] + [(label, "")]
-    return [Signature(full, gate, f" {grant}(?:{names}){tail}(?= )", confidence) for full, tail in labels]
+    return [Signature(full, gate, f" {grant}(?:{names}){tail}(?= )", confidence, hint) for full, tail in labels]
+
+
+def phrase_signatures() -> list[Signature]:
+    return [Signature(label, phrase.split()[0], f" {phrase}(?= )", 1.0, "licen" if "licen" in phrase else phrase.split()[0])
+            for phrase, label in PHRASES]
 
 
 def signatures() -> list[Signature]:

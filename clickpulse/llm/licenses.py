@@ -1,8 +1,8 @@
 """Licence detection with ordered signatures, in Spark's own functions.
 
 Words are runs of a-z, 0-9 and characters beyond ASCII, after A-Z is lower-cased.
-Only texts that hold a gate word are normalised and searched, and of the signatures
-only those whose own gate word is there.
+Only texts that hold one of a few hints, such as "licen", are normalised and searched, and
+of the signatures only those whose gate word is there.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.license_rules import PHRASES, Signature, signatures
+from clickpulse.llm.license_rules import Signature, phrase_signatures, signatures
 
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -40,11 +40,14 @@ def _places(words: Column, priority: Column, label: Column, pattern: Column, con
 
 
 def _search(words: Column, rules: list[Signature]) -> Column:
-    table = F.array(*[F.struct(F.lit(i).alias("priority"), F.lit(r.label).alias("label"), F.lit(f" {r.gate} ").alias("gate"),
-                               F.lit(r.pattern).alias("pattern"), F.lit(r.confidence).alias("confidence"))
-                      for i, r in enumerate(rules)])
-    open_gates = F.filter(table, lambda r: F.contains(words, r["gate"]))
-    return F.flatten(F.transform(open_gates, lambda r: _places(words, r["priority"], r["label"], r["pattern"], r["confidence"])))
+    """Places of all signatures; those of one gate word are tried only if the text holds it."""
+    by_gate: dict[str, list[Column]] = {}
+    for i, r in enumerate(rules):
+        by_gate.setdefault(r.gate, []).append(F.struct(
+            F.lit(i).alias("priority"), F.lit(r.label).alias("label"), F.lit(r.pattern).alias("pattern"), F.lit(r.confidence).alias("confidence")))
+    table = F.array(*[F.struct(F.lit(f" {gate} ").alias("gate"), F.array(*own).alias("rules")) for gate, own in by_gate.items()])
+    open_rules = F.flatten(F.transform(F.filter(table, lambda group: F.contains(words, group["gate"])), lambda group: group["rules"]))
+    return F.flatten(F.transform(open_rules, lambda r: _places(words, r["priority"], r["label"], r["pattern"], r["confidence"])))
 
 
 def _resolved(places: Column) -> Column:
@@ -70,13 +73,12 @@ def detected_licenses(docs: DataFrame) -> DataFrame:
     are ignored; repeated rows are judged alike.
     """
     rules = signatures()
-    base = [Signature(label, phrase.split()[0], f" {phrase}(?= )", 1.0) for phrase, label in PHRASES]
+    base = phrase_signatures()
     text = F.coalesce("text", F.lit(""))
     lower = F.lower(text)
-    gates = sorted({r.gate for r in rules + base})
     gated = F.lit(False)
-    for gate in gates:
-        gated = gated | F.contains(F.col("lower"), F.lit(gate))
+    for hint in sorted({r.hint for r in rules + base}):
+        gated = gated | F.contains(F.col("lower"), F.lit(hint))
     counted = docs.select("doc_id", text.alias("text"), lower.alias("lower"))
     plain = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(plain, _BREAKS, " ")), F.lit(" "))
