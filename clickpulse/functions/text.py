@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters up to U+0020 that a Java trim removes.
-_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def java_trim(col: Column) -> Column:
@@ -30,7 +30,7 @@ def java_split(col: Column, delimiter: str) -> Column:
     tokens stay.  A null string gives a null array.
     """
     pattern = re.escape(delimiter)
-    stripped = F.regexp_replace(col, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(col, rf"(?:{pattern})+\z", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

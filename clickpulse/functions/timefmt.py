@@ -6,6 +6,19 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+# First and last millisecond of the years 1 to 9999, which timestamps can hold.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def possible_ms(epoch_ms: Column) -> Column:
+    """The time, or null if no timestamp can hold it: one absurd time must not stop a job."""
+    return F.when(epoch_ms.between(FIRST_MS, LAST_MS), epoch_ms)
+
+
+def event_timestamp(epoch_ms: Column) -> Column:
+    return F.timestamp_millis(possible_ms(epoch_ms))
+
+
 def _wall_clock(spark: SparkSession, epoch_ms: Column, zone: str) -> Column:
     """A timestamp whose rendering in the session zone shows the wall clock of ``zone``.
 
@@ -14,7 +27,7 @@ def _wall_clock(spark: SparkSession, epoch_ms: Column, zone: str) -> Column:
     on how the session is configured.
     """
     session_zone = spark.conf.get("spark.sql.session.timeZone")
-    ts = F.timestamp_millis(epoch_ms)
+    ts = event_timestamp(epoch_ms)
     if zone == session_zone:
         return ts
     return F.to_utc_timestamp(F.from_utc_timestamp(ts, zone), session_zone)
@@ -41,8 +54,8 @@ def local_epoch_ms(epoch_ms: Column, zone: str = "UTC") -> Column:
     depend on the session time zone.
     """
     if zone == "UTC":
-        return epoch_ms
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(epoch_ms), zone))
+        return possible_ms(epoch_ms)
+    return F.unix_millis(F.from_utc_timestamp(event_timestamp(epoch_ms), zone))
 
 
 def hour_bucket(epoch_ms: Column, zone: str = "UTC") -> Column:

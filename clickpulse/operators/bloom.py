@@ -69,27 +69,20 @@ def _claimed_by_filter(capacity: int, fpp: float):
     return run
 
 
-MAX_GROUP = 250_000
-
-
 def bloom_first_sightings(
     rows: DataFrame,
     order_col: str = "seq",
     capacity: int = BLOOM_CAPACITY,
     fpp: float = BLOOM_FPP,
     shards: int = 16,
-    max_group: int = MAX_GROUP,
 ) -> DataFrame:
     """First sightings the filters report as unseen: ``device_type, device, <order_col>``."""
     firsts = first_sightings(rows, (order_col,))
-    per_type = firsts.groupBy("device_type").agg(
-        F.greatest(F.lit(shards), F.ceil(F.count(F.lit(1)) / F.lit(max_group)).cast("int")).alias("_shards")
-    )
-    keyed = firsts.join(per_type, "device_type").select(
+    keyed = firsts.select(
         *KEYS,
         F.col(order_col).alias("_order"),
-        "_shards",
-        F.pmod(F.xxhash64("device"), F.col("_shards")).alias("_shard"),
+        F.lit(shards).alias("_shards"),
+        F.pmod(F.xxhash64("device"), F.lit(shards)).alias("_shard"),
         F.xxhash64("device").alias("_h1"),
         F.xxhash64("device", F.lit("clickpulse-bloom")).alias("_h2"),
     )

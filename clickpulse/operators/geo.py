@@ -24,8 +24,6 @@ from pyspark.sql import types as T
 
 from clickpulse.functions.shipping import ship_by_value
 
-# Largest lookup table (rows) that is shipped to every task instead of shuffled.
-MAX_BROADCAST_ROWS = 500_000
 
 _BODY = T.StructType(
     [
@@ -37,16 +35,22 @@ _BODY = T.StructType(
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 
-def json_object_shaped(text: F.Column) -> F.Column:
-    """True when the text, blanks aside, starts with ``{`` and ends with ``}``."""
+def is_json_object(text: F.Column) -> F.Column:
+    """True when the text, blanks aside, is one JSON object and nothing else.
+
+    The JSON reader ignores what follows the first object. Wrapped in a list and in an
+    object, the text is valid JSON with one entry only if nothing follows.
+    """
     trimmed = F.btrim(text, F.lit(" \t\n\r"))
-    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}") & alone, F.lit(False))
 
 
 def resolve_lookups(lookups: DataFrame) -> DataFrame:
     """Turn raw lookup responses ``(ip, status, body)`` into ``(ip, matched, province, city)``."""
     body = F.from_json(F.col("body"), _BODY, _JSON_OPTIONS)
-    parsed = lookups.select("ip", "status", body.alias("b"), json_object_shaped(F.col("body")).alias("shaped"))
+    parsed = lookups.select("ip", "status", body.alias("b"), is_json_object(F.col("body")).alias("shaped"))
     readable = (F.col("status") == 200) & F.col("shaped") & F.col("b").isNotNull() & F.col("b._corrupt").isNull()
     matched = F.col("status").isNotNull()
     province = F.when(~matched, F.lit(None)).when(readable, F.col("b.province")).otherwise(F.lit(""))
@@ -60,20 +64,13 @@ def geo_dimension(events: DataFrame, lookups: DataFrame) -> DataFrame:
     """One row per distinct non-null event IP with its lookup outcome; unmatched IPs get nulls."""
     ips = events.select("ip").filter(F.col("ip").isNotNull()).distinct()
     resolved = resolve_lookups(lookups)
-    joined = ips.join(_maybe_broadcast(resolved), "ip", "left")
+    joined = ips.join(resolved, "ip", "left")
     return joined.select(
         "ip", F.coalesce(F.col("matched"), F.lit(False)).alias("matched"), "province", "city"
     )
 
 
-def _maybe_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only when its row count is within ``max_rows``."""
-    if dim.isStreaming:
-        return dim
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
-def enrich_geo(events: DataFrame, lookups: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def enrich_geo(events: DataFrame, lookups: DataFrame) -> DataFrame:
     """Set ``province`` and ``city`` of every event from the lookup outcome of its IP.
 
     Never drops or repeats an event: the lookup table has one row per IP and
@@ -84,7 +81,6 @@ def enrich_geo(events: DataFrame, lookups: DataFrame, max_broadcast_rows: int =
         F.col("ip").alias("_ip"), F.col("matched").alias("_matched"),
         F.col("province").alias("_province"), F.col("city").alias("_city"),
     )
-    dim = _maybe_broadcast(dim, max_broadcast_rows)
     joined = events.join(dim, events["ip"] == dim["_ip"], "left")
     hit = F.coalesce(F.col("_matched"), F.lit(False))
     return (
@@ -97,9 +93,11 @@ def enrich_geo(events: DataFrame, lookups: DataFrame, max_broadcast_rows: int =
 def resolve_live(
     ips: DataFrame,
     make_client: Callable[[], Callable[[str], tuple[int | None, str | None]]],
+    connections: int = 16,
 ) -> DataFrame:
     """Query a live location service once per distinct IP and return raw responses.
 
+    The IPs are spread over ``connections`` tasks.
     ``make_client`` builds one client per partition (the connection is reused
     for all IPs of the task); the client maps an IP to ``(status, body)``, with
     a null status when no response came.  The result has the shape of the
@@ -119,6 +117,6 @@ def resolve_live(
             )
 
     distinct = ips.select("ip").filter(F.col("ip").isNotNull()).distinct()
-    return distinct.mapInPandas(query, schema="ip string, status int, body string")
+    return distinct.repartition(connections, "ip").mapInPandas(query, schema="ip string, status int, body string")
 
 ship_by_value(__name__)

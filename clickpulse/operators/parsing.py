@@ -11,37 +11,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.text import java_split, java_trim
-from clickpulse.operators.geo import json_object_shaped
+from clickpulse.operators.geo import is_json_object
 from clickpulse.schemas import EVENT_COLUMNS, EVENT_PAYLOAD
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 # A number field holds a JSON integer or a string of decimal digits.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
-def _number(text: Column, type_name: str) -> tuple[Column, Column]:
-    """(value, valid) of a number field read as text: absent or null gives 0."""
-    cast = text.try_cast(type_name)
-    valid = text.isNull() | (text.rlike(_INTEGER_TEXT) & cast.isNotNull())
-    return F.coalesce(cast, F.lit(0).cast(type_name)), valid
-
+def _number(raw: Column, field: str, type_name: str) -> tuple[Column, Column]:
+    """(value, valid) of a number field of the parsed message: absent or null gives 0.
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when it has fewer splits than the session has cores.
-
-    Parsing JSON is CPU-bound per row.  A large input already arrives in many
-    more splits than cores and is left alone (no shuffle); a small one, such as a
-    single-row-group file, would otherwise be parsed by one task.
+    Only an unquoted number may be negative; read as a number, a quoted one is null.
     """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
+    text = F.col("_j")[field]
+    cast = text.try_cast(type_name)
+    unquoted = F.when(~text.startswith("-"), True).otherwise(F.from_json(raw, f"{field} bigint")[field].isNotNull())
+    valid = text.isNull() | (text.rlike(_INTEGER_TEXT) & cast.isNotNull() & unquoted)
+    return F.coalesce(cast, F.lit(0).cast(type_name)), valid
 
 
 def with_parsed_event(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -53,20 +41,19 @@ def with_parsed_event(messages: DataFrame, value_col: str = "value") -> DataFram
     parse.  Keys are case-sensitive; ``deviceType`` becomes ``device_type``;
     unknown keys are ignored.
     """
-    messages = spread_for_parsing(messages)
     raw = F.col(value_col)
     payload = F.from_json(raw, EVENT_PAYLOAD, _JSON_OPTIONS)
     # The parsed struct is produced by a one-element generator: a later filter on
     # its fields cannot be pushed below a generator, so the JSON is parsed once
     # per row instead of once per referenced field.
     df = messages.select("*", F.explode(F.array(payload)).alias("_j"))
-    nu, nu_ok = _number(F.col("_j.nu"), "int")
-    nu2, nu2_ok = _number(F.col("_j.nu2"), "int")
-    time, time_ok = _number(F.col("_j.time"), "bigint")
+    nu, nu_ok = _number(raw, "nu", "int")
+    nu2, nu2_ok = _number(raw, "nu2", "int")
+    time, time_ok = _number(raw, "time", "bigint")
     parsed = (
         F.col("_j").isNotNull()
         & F.col("_j._corrupt").isNull()
-        & json_object_shaped(raw)
+        & is_json_object(raw)
         & nu_ok & nu2_ok & time_ok
     )
     fields = {

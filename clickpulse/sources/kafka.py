@@ -29,7 +29,6 @@ def read_topics(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topics)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if group_id_prefix:
         reader = reader.option("groupIdPrefix", group_id_prefix)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.config import SLIDE_MS, TOP_N, TUMBLE_MS, WATERMARK_DELAY_MS, WINDOW_MS
 from clickpulse.functions.events import flag_or_zero, is_not_startup, is_startup
+from clickpulse.functions.timefmt import event_timestamp
 from clickpulse.operators import geo
 from clickpulse.operators.parsing import parse_events, parse_traffic
 from clickpulse.plans import word_reports
@@ -86,7 +87,7 @@ def _watermarked_product_rows(events: DataFrame, delay_ms: int) -> DataFrame:
     the watermark: startups and rows without a product still advance time.
     Rows without a time fall out at window assignment.
     """
-    timed = events.withColumn("ts", F.timestamp_millis("time")).withWatermark("ts", _interval(delay_ms))
+    timed = events.withColumn("ts", event_timestamp(F.col("time"))).withWatermark("ts", _interval(delay_ms))
     keep = (is_not_startup() & F.col("product.name").isNotNull()) | F.col("ts").isNull()
     return timed.filter(keep).select(
         "event", F.col("product.category").alias("category"), F.col("product.name").alias("product"), "ts"

@@ -27,7 +27,7 @@ def trim_like_java(s: str) -> str:
     return s[start:end]
 
 
-ALPHABET = st.sampled_from(["a", "B", ",", ";", " ", "\t", "é", "\x01", "|", "."])
+ALPHABET = st.sampled_from(["a", "B", ",", ";", " ", "\t", "é", "\x01", "|", ".", "\r", "\n", "\x85", "\u2028"])
 
 
 @settings(max_examples=5, deadline=None)
