@@ -199,7 +199,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
 
     roots = component_roots(links)
     members = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = members.groupBy("root").agg(F.min(F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))).alias("component_id"))
+    # Stored, so that Spark can split the join where one group has very many members.
+    names = stored(members.groupBy("root").agg(F.min(F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))).alias("component_id")))
     return members.join(names, "root", "left").select(
         public_id(), F.col("size").alias("n_shingles"),
         F.coalesce("component_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))).alias("component_id"))

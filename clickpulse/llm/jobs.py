@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.llm.byte_repeats import byte_repeat_report
@@ -12,6 +14,7 @@ from clickpulse.llm.licenses import license_report
 from clickpulse.llm.likelihood import likelihood_report
 from clickpulse.llm.packing import packed_documents
 from clickpulse.llm.passage_dedup import passage_report
+from clickpulse.llm.pieces import encoded_documents
 from clickpulse.llm.quality import quality_report
 from clickpulse.sources.tables import read_table
 
@@ -59,3 +62,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of each document and whether it is kept."""
     return quality_report(read_table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document, by the 32k byte-pair model in the folder ``TOKENIZER_DIR`` names."""
+    return encoded_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
