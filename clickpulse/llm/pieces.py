@@ -35,6 +35,7 @@ class PieceModel:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.text = [model.id_to_piece(i) for i in range(size)]
+        self.raw = [bytes([int(t[3:5], 16)]) if model.is_byte(i) else t.encode() for i, t in enumerate(self.text)]
         self.first_byte = next(i for i in range(size) if model.is_byte(i))
         plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.spaces = {len(self.text[i]): i for i in plain if not self.text[i].strip(SPACE)}
@@ -134,15 +135,16 @@ class PieceModel:
         start, size, piece = self.matches(raw)
         # A character that is no piece is an edge of its own.
         heads = np.flatnonzero((raw & 0xC0) != 0x80)
-        widths = np.diff(np.append(heads, len(raw)))
-        alone = np.zeros(len(raw), bool)
-        alone[start[size == widths[np.searchsorted(heads, start)]]] = True
-        missing = ~alone[heads]
-        missing[np.searchsorted(heads, ends - 1)] = False
-        start = np.concatenate([start, heads[missing]])
-        size = np.concatenate([size, widths[missing]])
-        piece = np.concatenate([piece, np.full(missing.sum(), self.unknown)])
-        offset = start - begins[np.searchsorted(ends, start, "right")]
+        width = np.zeros(len(raw), np.int64)
+        width[heads] = np.diff(np.append(heads, len(raw)))
+        missing = width > 0
+        missing[start[size == width[start]]] = False
+        missing[ends - 1] = False
+        missing = np.flatnonzero(missing)
+        start = np.concatenate([start, missing])
+        size = np.concatenate([size, width[missing]])
+        piece = np.concatenate([piece, np.full(len(missing), self.unknown)])
+        offset = (np.arange(len(raw)) - np.repeat(begins, ends - begins))[start]
         order = np.argsort(offset, kind="stable")
         start, size, piece, offset = start[order], size[order], piece[order], offset[order]
         last, before = np.full(len(raw) + 1, -1), np.zeros(len(raw) + 1, np.int64)
@@ -172,8 +174,8 @@ class PieceModel:
         if len(self.known) + len(fresh) > REMEMBERED:
             self.known.clear()
             fresh = list({u for own in units for u in own})
-        runs = [u for u in fresh if not u.strip(SPACE)]
-        words = [u for u in fresh if u.strip(SPACE)]
+        runs = [u for u in fresh if u[-1] == SPACE]
+        words = [u for u in fresh if u[-1] != SPACE]
         self.known.update(zip(words, self._encode_words(words)) if words else ())
         self.known.update((run, self._encode_spaces(len(run))) for run in runs)
         return [np.frombuffer(self._joined(own), np.int32) for own in units]
@@ -192,7 +194,7 @@ class PieceModel:
         parts: list[bytes] = []
         run = 0
         for unit in units:
-            if not unit.strip(SPACE):
+            if unit[-1] == SPACE:
                 run += len(unit)
                 continue
             ids = self.known[unit]
@@ -205,8 +207,7 @@ class PieceModel:
         return b"".join([*parts, self._encode_spaces(run)])
 
     def decode(self, ids: np.ndarray) -> str:
-        raw = b"".join(bytes([i - self.first_byte]) if self.first_byte <= i < self.first_byte + 256 else self.text[i].encode()
-                       for i in ids.tolist())
+        raw = b"".join(map(self.raw.__getitem__, ids.tolist()))
         return raw.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
