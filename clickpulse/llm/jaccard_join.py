@@ -36,6 +36,8 @@ _CHUNK = 1 << 12
 MOST_MATCHES = 4
 #: Cost of comparing two documents, in postings read.
 COMPARE_COST = 20
+#: A set's outline counts its shingles in this many parts of the hash range.
+OUTLINE_PARTS = 128
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -90,17 +92,32 @@ def adaptive_prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> t
     return shingles[order[:shortest + needed - 1]], needed
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """How many of the shingles fall into each part of the hash range, one byte a part; 255 means 255 or more."""
+    parts = np.bincount((shingles % np.uint64(OUTLINE_PARTS)).astype(np.int64), minlength=OUTLINE_PARTS)
+    return np.minimum(parts, 255).astype(np.uint8).tobytes()
+
+
+@pandas_udf(LongType())
+def _most_common(left: pd.Series, right: pd.Series) -> pd.Series:
+    """How many shingles two sets have in common at most, going by their outlines."""
+    a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, OUTLINE_PARTS) for side in (left, right))
+    least = np.minimum(a, b).astype(np.int64)
+    return pd.Series(np.where(least == 255, 1 << 40, least).sum(axis=1))
+
+
 def document_sets(texts: DataFrame, levels: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per row its number of shingles, a hash of the whole set (``node``, null if empty), and its prefix."""
+    """Per row its number of shingles, a hash of the whole set (``node``, null if empty), its prefix and its outline."""
     shared_levels = texts.sparkSession.sparkContext.broadcast(levels)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_batches(batch):
-                nodes, sizes, needs, prefixes = [], [], [], []
+                nodes, sizes, needs, prefixes, outlines = [], [], [], [], []
                 for text in part.column("text").to_pylist():
                     shingles = shingle_set(text, size)
                     sizes.append(len(shingles))
+                    outlines.append(outline(shingles))
                     if not len(shingles):
                         nodes.append(None)
                         needs.append(0)
@@ -113,10 +130,10 @@ def document_sets(texts: DataFrame, levels: np.ndarray, size: int, percent: int)
                     prefixes.append(prefix.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_key"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(needs, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))],
-                    names=["doc_id", "text_key", "node", "size", "needed", "prefix"])
+                     pa.array(needs, pa.int32()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(outlines, pa.binary())],
+                    names=["doc_id", "text_key", "node", "size", "needed", "prefix", "outline"])
 
-    return texts.mapInArrow(scan, "doc_id long, text_key long, node long, size long, needed int, prefix array<long>")
+    return texts.mapInArrow(scan, "doc_id long, text_key long, node long, size long, needed int, prefix array<long>, outline binary")
 
 
 def _can_reach(percent: int, size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
@@ -124,12 +141,18 @@ def _can_reach(percent: int, size_a: Column, place_a: Column, size_b: Column, pl
     return (100 + percent) * F.least(size_a - place_a, size_b - place_b) >= percent * (size_a + size_b)
 
 
-def _share_enough(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs whose prefixes have as many shingles in common as the less demanding document asks for."""
-    left = nodes.select(F.col("node").alias("a"), F.col("prefix").alias("prefix_a"), F.col("needed").alias("needed_a"))
-    right = nodes.select(F.col("node").alias("b"), F.col("prefix").alias("prefix_b"), F.col("needed").alias("needed_b"))
-    both = pairs.join(left, "a").join(right, "b")
-    return both.filter(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("needed_a", "needed_b")).select("a", "b")
+def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be similar, without a look at their texts.
+
+    Their prefixes have as many shingles in common as the less demanding document asks for,
+    and their outlines leave room for enough common shingles. No similar pair is lost.
+    """
+    known = nodes.select("node", F.struct("size", "needed", "prefix", "outline").alias("set"))
+    both = (pairs.join(known.select(F.col("node").alias("a"), F.col("set").alias("left")), "a")
+            .join(known.select(F.col("node").alias("b"), F.col("set").alias("right")), "b"))
+    enough = F.size(F.array_intersect("left.prefix", "right.prefix")) >= F.least("left.needed", "right.needed")
+    room = (100 + percent) * _most_common("left.outline", "right.outline") >= percent * (F.col("left.size") + F.col("right.size"))
+    return both.filter(enough).filter(room).select("a", "b")
 
 
 @pandas_udf(LongType())
@@ -140,7 +163,7 @@ def _common(left: pd.Series, right: pd.Series) -> pd.Series:
 
 def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) whose whole shingle sets are similar enough."""
-    pairs = stored(pairs)
+    pairs = stored(_plausible(pairs, nodes, percent))
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +172,8 @@ def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, perc
                 sets = [shingle_set(t, size).tobytes() for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
-    where = nodes.join(wanted, "node").select("node", "doc_id", "text_key")
+    # Stored, so that Spark knows its size and can leave the texts where they are if few are wanted.
+    where = stored(nodes.join(wanted, "node").select("node", "doc_id", "text_key"))
     found = texts.join(where, ["doc_id", "text_key"]).select("node", "text").mapInArrow(scan, "node long, shingles binary")
     sets = stored(found.dropDuplicates(["node"]))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -194,7 +218,6 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
                       & (column("a.root") != column("b.root"))
                       & _can_reach(percent, column("a.size"), column("a.place"), column("b.size"), column("b.place")))
                .select(column("a.node").alias("a"), column("b.node").alias("b")).distinct())
-    between = _share_enough(between, nodes)
     links = to_leaders.unionByName(linked(between, nodes, texts, shingle_words, percent))
 
     roots = component_roots(links)

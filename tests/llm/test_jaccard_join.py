@@ -6,10 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from clickpulse.llm.components import component_roots
-from clickpulse.llm.jaccard_join import one_of_each_group, similar_documents
+from clickpulse.llm.jaccard_join import _most_common, one_of_each_group, outline, similar_documents
 from tests.llm.corpus import odd_rows, passages, table
 
 
@@ -78,3 +80,16 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 140)] + [(7, 9), (9, 8)], "a long, b long")
     roots = dict(map(tuple, component_roots(links).collect()))
     assert roots == {**{i: 100 for i in range(101, 141)}, 8: 7, 9: 7}
+
+
+def test_outlines_never_rule_out_common_shingles():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 50, 3_000, 60_000):
+        common, left, right = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (size, 40, 900))
+        sets = [outline(np.unique(np.concatenate([common, own]))) for own in (left, right)]
+        assert _most_common.func(*(pd.Series([s]) for s in sets))[0] >= len(np.unique(common))
+
+
+def test_outlines_tell_unrelated_sets_apart():
+    a, b = np.random.default_rng(4).integers(0, 1 << 63, (2, 1_000), dtype=np.uint64)
+    assert _most_common.func(pd.Series([outline(a)]), pd.Series([outline(b)]))[0] < 900
