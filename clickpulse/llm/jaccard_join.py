@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import LongType
+from pyspark.sql.types import BooleanType, LongType
 
 from clickpulse.llm.components import component_roots
 from clickpulse.llm.hashing import mix, shingle_hashes, text_bytes, word_hashes
@@ -34,6 +34,8 @@ MIN_PERCENT = 90
 SKETCH_BITS = 20
 _CHUNK = 1 << 12
 MOST_MATCHES = 4
+#: Texts are looked up in a table of 2**18 times 64 bits before they are joined.
+KEY_SLOT_BITS = 18
 #: Cost of comparing two documents, in postings read.
 COMPARE_COST = 20
 #: A set's outline counts its shingles in this many parts of the hash range.
@@ -161,6 +163,27 @@ def _common(left: pd.Series, right: pd.Series) -> pd.Series:
                       for a, b in zip(left, right)], dtype="int64")
 
 
+def _near_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All wanted texts and few others, so that a join with ``wanted`` need not move every text.
+
+    Keys set bits in a table of 2 MB, whatever their number; the join drops the texts that pass by chance.
+    """
+    slot = F.shiftrightunsigned("text_key", 64 - KEY_SLOT_BITS)
+    bit = F.expr("shiftleft(1L, cast(text_key & 63 as int))")
+    rows = wanted.select(slot.alias("slot"), bit.alias("bit")).groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(1 << KEY_SLOT_BITS, np.int64)
+    table[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy()
+    shared_table = texts.sparkSession.sparkContext.broadcast(table)
+
+    @pandas_udf(BooleanType())
+    def is_near(keys: pd.Series) -> pd.Series:
+        key = keys.to_numpy(np.int64).view(np.uint64)
+        bits = shared_table.value[key >> np.uint64(64 - KEY_SLOT_BITS)].view(np.uint64)
+        return pd.Series(bits >> (key & np.uint64(63)) & np.uint64(1) == 1)
+
+    return texts.filter(is_near("text_key"))
+
+
 def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) whose whole shingle sets are similar enough."""
     pairs = stored(_plausible(pairs, nodes, percent))
@@ -174,7 +197,7 @@ def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, perc
 
     # Stored, so that Spark knows its size and can leave the texts where they are if few are wanted.
     where = stored(nodes.join(wanted, "node").select("node", "doc_id", "text_key"))
-    found = texts.join(where, ["doc_id", "text_key"]).select("node", "text").mapInArrow(scan, "node long, shingles binary")
+    found = _near_wanted(texts, where).join(where, ["doc_id", "text_key"]).select("node", "text").mapInArrow(scan, "node long, shingles binary")
     sets = stored(found.dropDuplicates(["node"]))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
