@@ -65,8 +65,8 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def run(spark: SparkSession, job: str, tables_folder: str, output_folder: str) -> None:
-    """Compute ``job`` over the tables in ``tables_folder`` and write it to ``output_folder`` (overwriting)."""
-    BATCH_JOBS[job](spark, tables_folder).write.mode("overwrite").parquet(output_folder)
+    """Compute ``job`` over the tables in ``tables_folder`` and write it to ``output_folder``, which must not exist yet."""
+    BATCH_JOBS[job](spark, tables_folder).write.parquet(output_folder)
 
 
 def main(argv: list[str] | None = None) -> None:

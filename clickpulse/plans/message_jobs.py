@@ -50,8 +50,8 @@ def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
 def split_and_store(spark: SparkSession, folder: str, parsed_path: str, rejects_path: str) -> None:
     """Parse every record; write the events and the rejects to their own tables."""
     records = _records(spark, folder)
-    parse_events(records).write.mode("overwrite").parquet(parsed_path)
-    parse_rejects(records).write.mode("overwrite").parquet(rejects_path)
+    parse_events(records).write.parquet(parsed_path)
+    parse_rejects(records).write.parquet(rejects_path)
 
 
 def latest_record_per_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,8 +26,8 @@ def unparsed_lines(spark: SparkSession, folder: str) -> DataFrame:
 def split_and_store(spark: SparkSession, folder: str, parsed_path: str, rejects_path: str) -> None:
     """Parse every line; write the records and the unparsed lines (with their seq) to their own tables."""
     lines = _lines(spark, folder)
-    parse_traffic(lines).write.mode("overwrite").parquet(parsed_path)
-    traffic_rejects(lines).write.mode("overwrite").parquet(rejects_path)
+    parse_traffic(lines).write.parquet(parsed_path)
+    traffic_rejects(lines).write.parquet(rejects_path)
 
 
 def heavy_traffic(spark: SparkSession, folder: str, threshold: float = 3000.0) -> DataFrame:
