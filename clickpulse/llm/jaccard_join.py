@@ -252,12 +252,12 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
         F.coalesce("component_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))).alias("component_id"))
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """One document of each group of ``similar_documents``, in its own columns: the one with the smallest id.
 
     Documents without an id stay, as nothing tells them apart.
     """
-    groups = similar_documents(docs.select("doc_id", "text"))
+    groups = similar_documents(docs.select("doc_id", "text"), shingle_words, percent)
     kept = groups.filter("doc_id = component_id or doc_id is null").select(id_key()).distinct()
     rows = docs.select(F.struct("*").alias("row"), id_key()).join(kept, "doc_id")
     named = rows.filter(F.col("doc_id") != NO_ID).dropDuplicates(["doc_id"])

@@ -17,6 +17,10 @@ from clickpulse.llm.quality import passing_documents
 from clickpulse.llm.storage import stored
 from clickpulse.sources.tables import read_table
 
+#: Near copies have this percentage of their shingles, of so many words each, in common.
+NEAR_COPY_WORDS = 5
+NEAR_COPY_PERCENT = 80
+
 
 def _counted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -34,7 +38,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return one_of_each_group(docs)
+    return one_of_each_group(docs, NEAR_COPY_WORDS, NEAR_COPY_PERCENT)
 
 
 def remove_known_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

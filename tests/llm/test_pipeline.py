@@ -20,6 +20,13 @@ def test_documents_keep_their_columns_and_rows(spark):
     assert short.columns == docs.columns and short.count() == docs.count()
 
 
+def test_copies_with_some_text_added_are_near_copies(spark):
+    origin = [f"w{k}" for k in range(400)]
+    longer = {share: origin + [f"new{share}-{k}" for k in range(4 * share)] for share in (15, 40)}
+    docs = table(spark, [(1, " ".join(origin)), (2, " ".join(longer[15])), (3, " ".join(longer[40]))])
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()} == {1, 3}
+
+
 def test_stages_run_on_small_and_empty_tables(spark, tmp_path):
     rng = random.Random(1)
     words = ["".join(rng.choice("aeinrst") for _ in range(rng.randint(2, 7))) for _ in range(900)]
