@@ -29,6 +29,8 @@ DISCOUNT = 0.75
 UNKNOWN = "und"
 #: How much stranger than the strangest training text a text may be.
 REJECT_FACTOR = 2.0
+#: Nats per character by which a text of any length may exceed the entropy of its language.
+ALLOWANCE = 0.25
 
 
 @cache
@@ -72,7 +74,7 @@ class Models:
     log_probability: dict[int, np.ndarray]
     contexts: dict[int, np.ndarray]
     log_backoff: dict[int, np.ndarray]
-    #: Mean entropy of training texts, and the largest excess over it times the root of the length.
+    #: Usual entropy of unseen texts, and the largest excess over it and the allowance times the root of the length.
     expected: np.ndarray | None = None
     excess: np.ndarray | None = None
 
@@ -197,7 +199,7 @@ def predicted(models: Models | None, text: str = "text") -> Column:
                 continue
             logs = models.log_scores(packed(codes))
             best = int(logs.argmax())
-            surplus = (-logs[best] / len(codes) - models.expected[best]) * np.sqrt(len(codes))
+            surplus = (-logs[best] / len(codes) - models.expected[best] - ALLOWANCE) * np.sqrt(len(codes))
             rows.append((models.languages[best], float(1 / np.exp(logs - logs[best]).sum()), bool(surplus > models.excess[best])))
         return pd.DataFrame(rows, columns=["lang", "score", "rejected"])
 

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from clickpulse.llm.language_id import build_models, characters, identified_documents, language_report, packed
+from clickpulse.llm.language_id import build_models, characters, fit, identified_documents, language_report, packed, predicted
 from tests.llm.corpus import odd_rows, table
 
 
@@ -35,6 +35,15 @@ def test_held_out_accuracy(spark):
     assert report.filter("rejected").count() < 0.03 * report.count()
 
 
+def test_long_joins_of_clean_texts_are_kept(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    models = fit(docs.filter("doc_id % 3 != 1"))
+    # Texts of one kind can differ a little from the usual all along.
+    models.expected, models.excess = models.expected - 0.1, np.minimum(models.excess, 7)
+    joined = docs.filter("doc_id % 3 = 1").groupBy("lang").agg(F.concat_ws(" ", F.collect_list("text")).alias("text"))
+    assert joined.select(predicted(models).alias("p")).filter("p.rejected").count() == 0
+
+
 def test_odd_rows(spark):
     docs = table(spark, odd_rows())
     by_id = {r.doc_id: r for r in language_report(docs).collect()}
