@@ -31,6 +31,10 @@ UNKNOWN = "und"
 REJECT_FACTOR = 2.0
 #: Nats per character by which a text of any length may exceed the entropy of its language.
 ALLOWANCE = 0.25
+#: Texts that a limit must rest on.
+LEAST_TEXTS = 20
+#: Entropy of a text with half its characters unknown.
+HALF_UNKNOWN = np.log(1 << 16) / 2
 
 
 @cache
@@ -157,16 +161,33 @@ def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Models | None:
         return None
     models = build_models(counts)
     unseen = sample.filter("draw >= 2 / 3d").select("lang", _entropies(models)("text").alias("e")).select("lang", "e.*").toPandas()
-    models.expected = np.zeros(len(models.languages))
-    models.excess = np.full(len(models.languages), np.inf)
-    for k, language in enumerate(models.languages):
-        own = unseen[(unseen["lang"] == language) & (unseen["best"] == language)]
-        if len(own) >= 20:
-            models.expected[k] = own["entropy"].median()
-            models.excess[k] = REJECT_FACTOR * ((own["entropy"] - models.expected[k]) * np.sqrt(own["size"])).quantile(0.99)
+    models.expected, models.excess = rejection_limits(models.languages, unseen[unseen["lang"] == unseen["best"]])
     return models
 
 
+def rejection_limits(languages: list[str], unseen: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """``expected`` and ``excess`` of each language, from unseen texts that were recognised.
+
+    A language with too few of them takes the limit of all languages' texts together, but
+    isn't expected to fit better than its own few do. If all together are too few, only texts
+    with about half their characters unknown are too strange.
+    """
+    def limit(texts: pd.DataFrame) -> tuple[float, float]:
+        usual = texts["entropy"].median()
+        return usual, REJECT_FACTOR * ((texts["entropy"] - usual) * np.sqrt(texts["size"])).quantile(0.99)
+
+    pooled = limit(unseen) if len(unseen) >= LEAST_TEXTS else (HALF_UNKNOWN, 0.0)
+    limits = []
+    for language in languages:
+        own = unseen[unseen["lang"] == language]
+        if len(own) >= LEAST_TEXTS:
+            limits.append(limit(own))
+        else:
+            limits.append((max([pooled[0], *own["entropy"]]), pooled[1]))
+    expected, excess = np.array(limits).T
+    return expected, excess
+
+
 def _entropies(models: Models):
     @pandas_udf("best string, entropy double, size double")
     def entropies(texts: pd.Series) -> pd.DataFrame:

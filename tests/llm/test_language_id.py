@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from clickpulse.llm.language_id import build_models, characters, fit, identified_documents, language_report, packed, predicted
+from clickpulse.llm.language_id import build_models, characters, fit, identified_documents, language_report, packed, predicted, rejection_limits
 from tests.llm.corpus import odd_rows, table
 
 
@@ -53,3 +53,13 @@ def test_odd_rows(spark):
     assert identified_documents(docs).columns == docs.columns
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in language_report(unlabelled).collect()} == {"und"}
+
+
+def test_languages_with_few_texts_reject_too(spark):
+    many = pd.DataFrame({"lang": "en", "entropy": np.linspace(1, 2, 50), "size": 100.0})
+    few = pd.DataFrame({"lang": "fi", "entropy": [2.5, 2.6], "size": 100.0})
+    expected, excess = rejection_limits(["en", "fi", "sv"], pd.concat([many, few]))
+    assert np.isfinite(excess).all() and expected[1] == 2.6 and 1.4 < expected[2] < 1.6
+    docs = table(spark, [(i, f"the cat number {i} sat on the mat and saw a dog") for i in range(12)] + [(50, "漢字仮名交文章 日本語 " * 9)])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 50, "en"))
+    assert {r.doc_id for r in identified_documents(docs).collect()} == set(range(12))
