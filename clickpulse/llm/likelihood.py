@@ -26,9 +26,8 @@ from clickpulse.llm.storage import stored
 VOCABULARY = 1024
 #: Words whose counts every task holds.
 SHARED_COUNTS = 1 << 17
-#: Training goes over this many disjoint parts of the corpus, one after another, each 1 in ``PART_OF`` documents.
-PARTS = 2
-PART_OF = 16
+#: Training goes over all documents in this many disjoint parts, one after another.
+PARTS = 16
 #: Tokens that run side by side.
 BLOCK_TOKENS = 2_000_000
 END = np.uint64(0xE0D)
@@ -102,8 +101,14 @@ def blocks(batches: Iterator[pa.RecordBatch], read) -> Iterator[tuple[list, list
         yield rows, documents
 
 
+def training_parts(docs: DataFrame) -> list[DataFrame]:
+    """All documents, dealt into disjoint parts of about equal size."""
+    part_of = F.pmod(F.xxhash64("text", "doc_id"), F.lit(PARTS))
+    return [docs.filter(part_of == part) for part in range(PARTS)]
+
+
 def trained(docs: DataFrame, corpus: Corpus) -> Network:
-    """Fit the network on parts of the training texts.
+    """Fit the network on all training texts, part by part.
 
     Every task learns from its own documents, starting from the same weights, and the
     weights are averaged by tokens; the next part goes on from there.
@@ -112,9 +117,8 @@ def trained(docs: DataFrame, corpus: Corpus) -> Network:
     network = Network.start(corpus.shares)
     shared = spark.sparkContext.broadcast(corpus)
     end = int(corpus.look_up(np.array([END]))[0][0])
-    part_of = F.pmod(F.xxhash64("text", "doc_id"), F.lit(PART_OF))
 
-    for part in range(PARTS):
+    for part in training_parts(docs):
         def learn(batches: Iterator[pa.RecordBatch], start: Network = network) -> Iterator[pa.RecordBatch]:
             trainer, size = Trainer(start), 0
             for _, documents in blocks(batches, lambda row, text: (row, shared.value.look_up(tokens_of(text))[0])):
@@ -132,7 +136,7 @@ def trained(docs: DataFrame, corpus: Corpus) -> Network:
                 yield _weights(total, size)
 
         schema = "weights binary, tokens long"
-        sums = (docs.filter(part_of == part).select("text").mapInArrow(learn, schema)
+        sums = (part.select("text").mapInArrow(learn, schema)
                 .repartition(8).mapInArrow(add, schema).collect())
         if sums:
             network = network.with_flat(sum(np.frombuffer(r.weights) for r in sums) / sum(r.tokens for r in sums))

@@ -7,12 +7,14 @@ import os
 import re
 import zlib
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.likelihood import likelihood_report
+from clickpulse.llm.likelihood import likelihood_report, training_parts
 from clickpulse.llm.recurrent import Network, Trainer, log_likelihoods
 from tests.llm.corpus import passages, table
 
@@ -78,6 +80,12 @@ def test_counts_equal_brute_force(spark, monkeypatch, shared):
     assert likelihood_report(table(spark, [])).count() == 0
 
 
+def test_the_network_learns_from_every_document_once(spark):
+    docs = table(spark, passages(22)).select("doc_id", "text")
+    learnt = reduce(DataFrame.unionByName, training_parts(docs))
+    assert Counter(map(tuple, learnt.collect())) == Counter(map(tuple, docs.collect()))
+
+
 def test_held_out_texts_are_likelier_than_by_counts_alone(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     row = likelihood_report(docs).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
