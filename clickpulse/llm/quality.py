@@ -13,9 +13,11 @@ from clickpulse.llm.hashing import IS_SPACE, shingle_hashes, text_bytes, word_ha
 from clickpulse.llm.storage import id_key, public_id, text_key
 
 MIN_WORDS = 50
-#: A line is common when more than this share of its host's distinct texts, and more than this many, hold it.
+#: A short line is common when more than this share of its host's distinct texts, and more than this many, hold it.
 COMMON_SHARE = 0.1
 COMMON_TEXTS = 10
+#: A line of so many words is common when it stands in more than ``COMMON_TEXTS`` different surroundings.
+SEVERAL_WORDS = 3
 #: A document is depleted when common lines hold more than this share of its words.
 DEPLETED_SHARE = 0.8
 
@@ -53,13 +55,26 @@ def text_measures(texts: pd.Series) -> pd.DataFrame:
 
 
 def _lines(docs: DataFrame, host: str) -> DataFrame:
-    """One row per line that holds a word: its normalised hash, number and words."""
-    lines = docs.select(id_key(), text_key(host), F.col(host).alias("host"),
-                        F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    normal = F.trim(F.regexp_replace(F.lower("line"), r"[\s\d\p{Punct}]+", " "))
-    return (lines.filter(F.col("line").rlike(_WORD))
-            .select("doc_id", "text_key", "host", "line_no", F.xxhash64(normal).alias("line"),
-                    F.regexp_count("line", F.lit(_WORD)).alias("words")))
+    """One row per line that holds a word: its normalised hash, number and words.
+
+    ``several`` tells whether the normalised line has ``SEVERAL_WORDS``. ``around`` has one of 64
+    bits set, chosen by the smallest hash of the text's other lines; near copies mostly agree in it.
+    """
+    def read(line: Column, number: Column) -> Column:
+        normal = F.trim(F.regexp_replace(F.lower(line), r"[\s\d\p{Punct}]+", " "))
+        return F.struct(number.alias("line_no"), F.regexp_count(line, F.lit(_WORD)).alias("words"), normal.alias("normal"))
+
+    def hashed(line: Column) -> Column:
+        blanks = F.length(line["normal"]) - F.length(F.replace(line["normal"], F.lit(" ")))
+        return F.struct(line["line_no"], line["words"], F.xxhash64(line["normal"]).alias("line"), (blanks >= SEVERAL_WORDS - 1).alias("several"))
+
+    texts = docs.select(id_key(), text_key(host), F.col(host).alias("host"), F.transform(F.split("text", "\n"), read).alias("lines"))
+    texts = texts.withColumn("lines", F.transform(F.filter("lines", lambda line: line["words"] > 0), hashed))
+    texts = texts.withColumn("least", F.slice(F.array_sort(F.array_distinct(F.col("lines")["line"])), 1, 2))
+    # The plain form makes Spark filter by the whole expression first, and so read every line twice.
+    lines = texts.select("doc_id", "text_key", "host", "least", F.inline_outer("lines")).filter("line is not null")
+    other = F.when(F.col("line") == F.col("least")[0], F.get("least", F.lit(1))).otherwise(F.col("least")[0])
+    return lines.withColumn("around", F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.coalesce(other, F.lit(0)), F.lit(64)).cast("int"))).drop("least")
 
 
 def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -67,14 +82,18 @@ def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
 
     Lines are compared in lower case without digits and punctuation. A line's documents
     are counted as distinct texts, so many exact copies of one document don't make its
-    lines common. Rows without a host form one host of their own.
+    lines common. A line of several words is common from a fixed number of documents on,
+    however large its host; there, near copies of one document mostly count once, as the
+    line stands among the same others. Rows without a host form one host of their own.
     """
     lines = _lines(docs, host)
-    host_texts = lines.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    frequent = (lines.select("host", "line", "text_key").distinct().groupBy("host", "line").agg(F.count("*").alias("holders"))
+    host_texts = docs.filter(F.col("text").rlike(_WORD)).select(F.col(host).alias("host"), text_key(host)).distinct().groupBy("host").agg(F.count("*").alias("texts"))
+    frequent = (lines.select("host", "line", "several", "around", "text_key").distinct().groupBy("host", "line", "several")
+                .agg(F.count("*").alias("holders"), F.bit_count(F.bit_or("around")).alias("surroundings"))
                 .filter(F.col("holders") > COMMON_TEXTS))
     same_host = frequent["host"].eqNullSafe(host_texts["host"])
-    common = (frequent.join(host_texts, same_host).filter(F.col("holders") > COMMON_SHARE * F.col("texts"))
+    widespread = F.col("several") & (F.col("surroundings") > COMMON_TEXTS)
+    common = (frequent.join(host_texts, same_host).filter(widespread | (F.col("holders") > COMMON_SHARE * F.col("texts")))
               .select(frequent["host"].alias("common_host"), F.col("line").alias("common_line")))
     hits = lines.join(common, lines["host"].eqNullSafe(common["common_host"]) & (lines["line"] == common["common_line"]))
     return (hits.select("doc_id", "text_key", "line_no", "words").distinct().groupBy("doc_id", "text_key")

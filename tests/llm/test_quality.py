@@ -42,6 +42,15 @@ def test_common_lines_go_and_depleted_documents_too(spark):
     assert quality_report(docs.limit(0)).count() == passing_documents(docs.limit(0)).count() == 0
 
 
+def test_lines_are_common_on_large_hosts_too(spark):
+    own = ["\n".join(" ".join(f"{chr(97 + k)}{chr(97 + d % 26)}{chr(97 + d // 26)}{chr(97 + j)}" for j in range(20)) for k in range(4)) for d in range(600)]
+    notice = "this site stores small files"
+    rows = [(d, f"{text}\n{notice}" if d < 30 else text) for d, text in enumerate(own)]
+    near_copies = [(1000 + i, f"{own[599]}\nedited {chr(97 + i)}") for i in range(20)]
+    kept = {r.doc_id: r.text for r in passing_documents(table(spark, rows + near_copies)).collect()}
+    assert kept == {**dict(enumerate(own)), **dict(near_copies)}
+
+
 def base_places(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     found = [(i, label) for phrase, label in PHRASES for i in range(len(words)) if words[i:i + len(phrase.split())] == phrase.split()]
