@@ -49,9 +49,11 @@ FAMILIES = [
     ("lppl", "latex", "latex project public licen[sc]e", "1.3 1.2 1.1 1.0"),
     ("bsd-4-clause", "bsd", "bsd 4 clause|four clause bsd|original bsd licen[sc]e", ""),
     ("bsd-3-clause", "bsd", "bsd 3 clause|three clause bsd|new bsd licen[sc]e|modified bsd licen[sc]e", ""),
-    ("bsd-2-clause", "bsd", "bsd 2 clause|two clause bsd|simplified bsd licen[sc]e|freebsd licen[sc]e", ""),
+    ("bsd-2-clause", "bsd", "bsd 2 clause|two clause bsd|simplified bsd licen[sc]e", ""),
+    ("bsd-2-clause", "freebsd", "freebsd licen[sc]e", ""),
     ("bsd", "bsd", "bsd licen[sc]e|bsd style licen[sc]e", ""),
-    ("mit", "mit", "mit licen[sc]e|mit x11 licen[sc]e|expat licen[sc]e", ""),
+    ("mit", "mit", "mit licen[sc]e|mit x11 licen[sc]e", ""),
+    ("mit", "expat", "expat licen[sc]e", ""),
     ("isc", "isc", "isc licen[sc]e", ""),
     ("zlib", "zlib", "zlib licen[sc]e|zlib libpng licen[sc]e", ""),
     ("unlicense", "unlicense", "the unlicense|unlicense", ""),
@@ -60,6 +62,16 @@ FAMILIES = [
     ("public-domain", "domain", "released into the public domain|dedicated to the public domain", ""),
     ("all-rights-reserved", "reserved", "all rights reserved", ""),
 ]
+#: Label, SPDX identifier and versions of families whose identifier alone names no licence elsewhere.
+SPDX_IDS = [
+    ("gfdl", "gfdl", "1.3 1.2 1.1"), ("epl", "epl", "2.0 1.0"), ("eupl", "eupl", "1.2 1.1 1.0"), ("cddl", "cddl", "1.1 1.0"),
+    ("artistic", "artistic", "2.0 1.0"), ("ofl", "ofl", "1.1 1.0"), ("odbl", "odbl", "1.0"), ("boost", "bsl", "1.0"),
+    ("osl", "osl", "3.0 2.1 2.0 1.1 1.0"), ("afl", "afl", "3.0 2.1 2.0 1.2 1.1"), ("zpl", "zpl", "2.1 2.0 1.1"), ("php", "php", "3.01 3.0"),
+    ("lppl", "lppl", "1.3c 1.3a 1.2 1.1 1.0"), ("mit", "mit", ""), ("isc", "isc", ""), ("zlib", "zlib", ""),
+]
+#: What stands before an SPDX identifier: the tag, or the tag, another identifier and "AND" or "OR".
+SPDX_TAG = ("(?:spdx licen[sc]e identifier |(?<=spdx licen[sc]e identifier [a-z]{1,12}[0-9 ]{1,6}"
+            "(?:clause |only |or later )?(?:and|or) ))")
 #: Terms that follow "CC" or "Creative Commons", and their words in full.
 CC_TERMS = {
     "by-nc-sa": "attribution non ?commercial share ?alike", "by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s",
@@ -98,4 +110,6 @@ def signatures() -> list[Signature]:
             found += _named(f"cc-{terms}", "commons", f"creative commons {words}", CC_VERSIONS, confidence, grant)
         for label, gate, names, versions in FAMILIES:
             found += _named(label, gate, names, versions, confidence, grant)
+    for label, name, versions in SPDX_IDS:
+        found += [s._replace(hint="licen") for s in _named(label, "spdx", name, versions, 1.0, SPDX_TAG)]
     return found

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from clickpulse.llm.license_rules import PHRASES, signatures
+from clickpulse.llm.license_rules import FAMILIES, PHRASES, SPDX_IDS, signatures
 from clickpulse.llm.licenses import detected_licenses, license_report
 from clickpulse.llm.quality import passing_documents, quality_report
 from tests.llm.corpus import passages, table
@@ -58,6 +58,18 @@ def base_places(text):
     return len(words), len(found), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in found}))
 
 
+def test_every_license_name_is_found_alone(spark, monkeypatch):
+    named = [(label, name.replace("[sc]", "s")) for label, _, names, _ in FAMILIES for name in names.split("|")]
+    named += [(label, f"SPDX-License-Identifier: {name}") for label, name, _ in SPDX_IDS]
+    named += [("mit", "SPDX-License-Identifier: Apache-2.0 OR MIT"), ("epl-2.0", "SPDX-License-Identifier: EPL-2.0")]
+    docs = table(spark, [(i, f"{name} anyway") for i, (_, name) in enumerate(named)])
+    found = {r.doc_id: r.labels for r in license_report(docs).collect()}
+    assert [name for i, (label, name) in enumerate(named) if label not in found[i].split(",")] == []
+    ungated = [s._replace(gate="anyway", hint="anyway") for s in signatures()]
+    monkeypatch.setattr("clickpulse.llm.licenses.signatures", lambda: ungated)
+    assert {r.doc_id: r.labels for r in license_report(docs).collect()} == found
+
+
 def test_license_places_equal_brute_force(spark):
     texts = ["This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0.", "cc by cc by cc-by",
              "MIT License MIT license", "submit license", "É apache\nLICENSE, the Apache License, Version 2.0 - mit licensee", "K mit licenſe",
