@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpulse.llm.byte_pairs import token_report
 from clickpulse.llm.byte_repeats import byte_repeat_report
 from clickpulse.llm.fingerprints import fingerprint_report
 from clickpulse.llm.jaccard_join import similar_documents
@@ -67,3 +68,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each document, by the 32k byte-pair model in the folder ``TOKENIZER_DIR`` names."""
     return encoded_documents(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of each document, by the multilingual 50k ranks in the folder ``TOKENIZER_DIR`` names."""
+    return token_report(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
