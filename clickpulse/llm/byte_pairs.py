@@ -34,7 +34,7 @@ LONG_TEXT = 1 << 16
 #: Characters from which a run of white space is merged on its own.
 LONG_RUN = 1 << 12
 # White space as Unicode defines it, which is what \s means in SPLIT but not in Python.
-_BLANK = "\t-\r \x85\xa0  -     　"
+_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LONG_BLANK = re.compile(f"[{_BLANK}]{{{LONG_RUN},}}")
 _BORDER = re.compile(f"[^{_BLANK}](?=[{_BLANK}])")
 

@@ -1,4 +1,4 @@
-"""Jobs over the ``documents`` table of a folder: each applies one corpus operator to the whole table."""
+"""Jobs over the corpus tables of a folder: each applies one corpus operator to a whole table."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from clickpulse.llm.packing import packed_documents
 from clickpulse.llm.passage_dedup import passage_report
 from clickpulse.llm.pieces import encoded_documents
 from clickpulse.llm.quality import quality_report
+from clickpulse.llm.whitening import whitened_vectors
 from clickpulse.sources.tables import read_table
 
 
@@ -73,3 +74,8 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of each document, by the multilingual 50k ranks in the folder ``TOKENIZER_DIR`` names."""
     return token_report(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings projected on the leading components of all distinct ones, scaled to unit variance."""
+    return whitened_vectors(read_table(spark, folder, "embeddings"))
