@@ -11,6 +11,7 @@ from clickpulse.llm.byte_repeats import byte_repeat_report
 from clickpulse.llm.fingerprints import fingerprint_report
 from clickpulse.llm.jaccard_join import similar_documents
 from clickpulse.llm.language_id import language_report
+from clickpulse.llm.lexical_search import ranked_documents
 from clickpulse.llm.licenses import license_report
 from clickpulse.llm.likelihood import likelihood_report
 from clickpulse.llm.packing import packed_documents
@@ -79,3 +80,8 @@ def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings projected on the leading components of all distinct ones, scaled to unit variance."""
     return whitened_vectors(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that have most in common with each benchmark item, as a first look for leaked test data."""
+    return ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
