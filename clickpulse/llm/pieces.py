@@ -23,7 +23,7 @@ from clickpulse.llm.repeats import small_batches
 
 SPACE = "▁"
 #: Words whose pieces a task remembers between batches.
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 _UNIT = re.compile(f"{SPACE}?[^{SPACE}]+|{SPACE}+(?={SPACE})|{SPACE}")
 _NEVER = 1 << 40
 
@@ -66,7 +66,7 @@ class PieceModel:
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks = keys[order], ranks[order]
         split = {i: self._last_merge(p) for p, i in self.ids.items()}
-        depth = 16
+        depth = max(map(len, self.ids))  # a merge adds a character at least
         # Piece, rank of its own merge, and rank of the merge that takes it up.
         self.edges = []
         for side in (1, 0):

@@ -34,6 +34,19 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of texts that a Python worker receives at once.
+TRANSFER_BYTES = 2 << 20
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers in batches of ``TRANSFER_BYTES`` from now on in this session.
+
+    A batch holds whole rows, up to 64 MB of them by default. Workers of several steps live
+    side by side on a machine, and each keeps the memory of its largest batch.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TRANSFER_BYTES))
+
+
 #: Stands for a null ``doc_id`` in keys; it sorts before every real id.
 NO_ID = -(1 << 63)
 
