@@ -26,6 +26,8 @@ SPACE = "▁"
 REMEMBERED = 600_000
 _UNIT = re.compile(f"{SPACE}?[^{SPACE}]+|{SPACE}+(?={SPACE})|{SPACE}")
 _NEVER = 1 << 40
+#: Slots for pairs of pieces whose border has been judged; a power of two.
+_JUDGED = 1 << 20
 
 
 class PieceModel:
@@ -45,6 +47,7 @@ class PieceModel:
         self._merges()
         self._search_keys()
         self.known: dict[str, bytes] = {}
+        self._pairs, self._apart = np.full(_JUDGED, -1), np.zeros(_JUDGED, bool)
 
     def _last_merge(self, piece: str) -> tuple[int, int] | None:
         """The two pieces that become this one in the last merge."""
@@ -84,6 +87,22 @@ class PieceModel:
             self.edges.append((pieces, made, taken))
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Like :meth:`_judge`, which is only asked about pairs that have no slot."""
+        pair = left << 32 | right
+        slot = (left * 40503 ^ right) & (_JUDGED - 1)
+        apart = self._apart[slot]
+        new = np.flatnonzero(self._pairs[slot] != pair)
+        if len(new):
+            fresh, back = np.unique(pair[new], return_inverse=True)
+            judged = self._judge(fresh >> 32, fresh & 0xFFFFFFFF)
+            apart[new] = judged[back]
+            slot = ((fresh >> 32) * 40503 ^ (fresh & 0xFFFFFFFF)) & (_JUDGED - 1)
+            self._pairs[slot], self._apart[slot] = fresh, judged
+            # Two pairs can share a slot; the one written last has it, so its verdict must be there too.
+            self._apart[slot] = judged[np.searchsorted(fresh, self._pairs[slot])]
+        return apart
+
+    def _judge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether no merge joins the pieces across their border; of equal merges the left one is first."""
         apart = np.ones(len(left), bool)
         (ends, ends_made, ends_taken), (starts, starts_made, starts_taken) = self.edges
@@ -156,16 +175,30 @@ class PieceModel:
                 here = here[self.stay_apart(last[start[here]], piece[here])]
             last[start[here] + size[here]] = piece[here]
             before[start[here] + size[here]] = start[here]
-        last, before = last.tolist(), before.tolist()
-        for word, begin in zip(encoded, begins.tolist()):
-            ids, at = [], begin + len(word)
-            while at > begin:
-                if last[at] == self.unknown:
-                    ids += [self.first_byte + b for b in reversed(word[before[at] - begin:at - begin])]
-                else:
-                    ids.append(last[at])
-                at = before[at]
-            yield np.array(ids[::-1], np.int32).tobytes()
+        yield from self._paths(raw, begins, ends - 1, last, before)
+
+    def _paths(self, raw: np.ndarray, begins: np.ndarray, ends: np.ndarray, last: np.ndarray, before: np.ndarray) -> Iterator[bytes]:
+        """Walk back from the end of every word at once, and return the ids of each."""
+        word, at, steps = np.arange(len(begins)), ends, []
+        while len(word):
+            steps.append((word, last[at], before[at], at))
+            at = before[at]
+            left = at > begins[word]
+            word, at = word[left], at[left]
+        word, piece, start, end = (np.concatenate(column) for column in zip(*steps))
+        order = np.lexsort((start, word))
+        word, piece, start, end = word[order], piece[order], start[order], end[order]
+        # A character that is no piece becomes its bytes.
+        count = np.where(piece == self.unknown, end - start, 1)
+        row = np.repeat(np.arange(len(piece)), count)
+        ids = piece[row]
+        spelled = np.flatnonzero(ids == self.unknown)
+        inside = np.arange(len(row)) - (np.cumsum(count) - count)[row]
+        ids[spelled] = self.first_byte + raw[start[row[spelled]] + inside[spelled]]
+        joined = ids.astype(np.int32).tobytes()
+        bounds = np.concatenate([[0], 4 * np.cumsum(np.bincount(word, count, len(begins)))]).astype(int).tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            yield joined[a:b]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text."""
