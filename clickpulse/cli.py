@@ -37,6 +37,10 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "event_watermark": app_reports.event_watermark,
     "late_product_rows": app_reports.late_product_rows,
     "late_rows_by_window": app_reports.late_rows_by_window,
+    "late_rows_by_batch": app_reports.late_rows_by_batch,
+    "device_sessions": app_reports.device_sessions,
+    "purchase_funnel": app_reports.purchase_funnel,
+    "device_retention": app_reports.device_retention,
     "source_kafka_values": message_jobs.topic_values,
     "source_kafka_with_id": message_jobs.record_ids,
     "parse_events": message_jobs.parsed_events,

@@ -13,6 +13,12 @@ TOP_N = 3
 # Processing-time tumbling window of the unkeyed integer sum.
 TUMBLE_MS = 5_000
 
+# A visit ends with so long a time without events.
+SESSION_GAP_MS = 1_800_000
+
+# Rows per micro-batch when late rows are estimated.
+LATE_BATCH_ROWS = 1_000
+
 # Bounded-memory first-seen detection.
 BLOOM_CAPACITY = 100_000
 BLOOM_FPP = 0.03

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.config import WATERMARK_DELAY_MS, WINDOW_MS
+from clickpulse.config import LATE_BATCH_ROWS, SLIDE_MS, WATERMARK_DELAY_MS, WINDOW_MS
 from clickpulse.functions.events import flag_or_zero, is_not_startup
-from clickpulse.operators import bloom, counts, filters, first_seen, geo, ordered, projection, ranking, windows
+from clickpulse.operators import (
+    bloom, counts, filters, first_seen, geo, journeys, ordered, projection, ranking, sessions, windows,
+)
 from clickpulse.sources.tables import read_table
 
 
@@ -173,6 +175,49 @@ def late_rows_by_window(spark: SparkSession, folder: str, delay_ms: int = WATERM
     return counted.filter(F.col("late") > 0)
 
 
+def late_rows_by_batch(spark: SparkSession, folder: str, batch_rows: int = LATE_BATCH_ROWS,
+                       delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Rows that a watermarked product count loses if it reads ``batch_rows`` rows at a time, per batch, product and window.
+
+    A stream's watermark only moves between micro-batches: in a batch it is the highest event time of all earlier
+    batches, startups included, minus ``delay_ms``. ``lost`` counts the rows that came when it had passed the window's
+    end, ``total`` all rows of the product in that window. Comparing batch sizes shows what a larger one would save.
+    """
+    events = _events(spark, folder).select("seq", "event", "product", "time")
+    specs = [("_n", "count", F.lit(1)), ("_max", "max", F.col("time"))]
+    ranked = ordered.running_values(events, [], "seq", specs).withColumn("batch", F.floor((F.col("_n") - 1) / F.lit(batch_rows)))
+    watermarks = ranked.filter(F.col("_n") % batch_rows == 0).select(
+        (F.col("batch") + 1).alias("batch"), (F.col("_max") - F.lit(delay_ms)).alias("_watermark"))
+    # Window bounds are whole slides, so the rows of a product, batch and slide share their fate.
+    product = F.struct("event", F.col("product.category").alias("category"), F.col("product.name").alias("product")).alias("k")
+    rows = ranked.filter(is_not_startup() & F.col("time").isNotNull() & F.col("product.name").isNotNull())
+    slides = rows.groupBy(product, "batch", (F.col("time") - F.pmod("time", F.lit(SLIDE_MS))).alias("_slide")).agg(F.count(F.lit(1)).alias("n"))
+
+    def windowed(counts_: DataFrame) -> DataFrame:
+        return counts_.withColumn("start_ms", F.explode(windows.window_starts(F.col("_slide"))))
+
+    lost = (windowed(slides.join(watermarks, "batch").filter(F.col("_slide") + SLIDE_MS <= F.col("_watermark")))
+            .filter(F.col("start_ms") + WINDOW_MS <= F.col("_watermark")).groupBy("batch", "k", "start_ms").agg(F.sum("n").alias("lost")))
+    totals = windowed(slides.groupBy("k", "_slide").agg(F.sum("n").alias("n"))).groupBy("k", "start_ms").agg(F.sum("n").alias("total"))
+    return lost.join(totals, ["k", "start_ms"]).select(
+        "batch", "k.*", "start_ms", (F.col("start_ms") + WINDOW_MS).alias("end_ms"), "lost", "total")
+
+
+def device_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's visits, with their events and purchases."""
+    return sessions.device_sessions(_events(spark, folder))
+
+
+def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices that viewed, carted and bought each product, in this order."""
+    return journeys.purchase_funnel(_events(spark, folder))
+
+
+def device_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices that come back after their first day, per device type and first day."""
+    return journeys.device_retention(_events(spark, folder))
+
+
 def event_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time watermark after every event (highest time so far minus 20 s)."""
     return ordered.event_watermark(_events(spark, folder).select("seq", "time"))

@@ -29,6 +29,10 @@ CASES = [
     (app_reports.event_watermark, "event_watermark"),
     (app_reports.late_product_rows, "late_product_rows"),
     (app_reports.late_rows_by_window, "late_rows_by_window"),
+    (app_reports.late_rows_by_batch, "late_rows_by_batch"),
+    (app_reports.device_sessions, "device_sessions"),
+    (app_reports.purchase_funnel, "purchase_funnel"),
+    (app_reports.device_retention, "device_retention"),
 ]
 
 
