@@ -13,6 +13,9 @@ TOP_N = 3
 # Processing-time tumbling window of the unkeyed integer sum.
 TUMBLE_MS = 5_000
 
+# Activity on the live topics is published per such window.
+ACTIVITY_WINDOW = "1 minute"
+
 # A visit ends with so long a time without events.
 SESSION_GAP_MS = 1_800_000
 

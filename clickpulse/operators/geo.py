@@ -8,9 +8,8 @@ So the dimension carries a ``matched`` marker: a plain ``coalesce`` would get th
 "matched, but null" case wrong.
 
 Each distinct IP is resolved once: the dimension has one row per IP and the
-events join it.  The dimension is broadcast only after its row count was
-checked against a bound; beyond it the join is a shuffle join, which adaptive
-execution splits when one IP is hot.
+events join it.  Spark broadcasts it while it is small; beyond that the join is
+a shuffle join, which adaptive execution splits when one IP is hot.
 """
 
 from __future__ import annotations
@@ -100,23 +99,32 @@ def resolve_live(
     The IPs are spread over ``connections`` tasks.
     ``make_client`` builds one client per partition (the connection is reused
     for all IPs of the task); the client maps an IP to ``(status, body)``, with
-    a null status when no response came.  The result has the shape of the
-    lookup cache and feeds :func:`resolve_lookups`.
+    a null status when no response came.  A client that raises an ``OSError``, as
+    for a refused connection or a timeout, got no response either.  The result
+    has the shape of the lookup cache and feeds :func:`resolve_lookups`.
     """
 
+    def ask(client: Callable[[str], tuple[int | None, str | None]], ip: str) -> tuple[int | None, str | None, pd.Timestamp]:
+        try:
+            status, body = client(ip)
+        except OSError:
+            status, body = None, None
+        return status, body, pd.Timestamp.now("UTC")
+
     def query(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = make_client()
         for pdf in batches:
-            answers = [client(ip) for ip in pdf["ip"]]
+            answers = [ask(client, ip) for ip in pdf["ip"]]
             yield pd.DataFrame(
                 {
                     "ip": pdf["ip"],
                     "status": pd.array([a[0] for a in answers], dtype="Int32"),
                     "body": [a[1] for a in answers],
+                    "fetched_at": pd.Series([a[2] for a in answers], dtype="datetime64[us, UTC]"),
                 }
             )
 
     distinct = ips.select("ip").filter(F.col("ip").isNotNull()).distinct()
-    return distinct.repartition(connections, "ip").mapInPandas(query, schema="ip string, status int, body string")
+    return distinct.repartition(connections, "ip").mapInPandas(query, schema="ip string, status int, body string, fetched_at timestamp")
 
 ship_by_value(__name__)

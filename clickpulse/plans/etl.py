@@ -6,7 +6,7 @@ and IP location, and appends micro-batches to the analytics table with their
 write time.  A replayed micro-batch or a redelivered record appends rows with
 an id the table already has; reading the table back keeps, per id, the row
 written last, as a replacing table does.  The lookup table is joined
-stream-static (broadcast after a size check), so no state is kept per event.
+stream-static, so no state is kept per event.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from clickpulse.config import (
     DEFAULT_GROUP_ID,
@@ -76,12 +77,23 @@ class EtlSettings:
         lines = spark.read.text(path).collect()
         return EtlSettings.parse("\n".join(r.value for r in lines))
 
+    def read_topics(self, spark: SparkSession) -> DataFrame:
+        """A subscription of the configured topics."""
+        return kafka.read_topics(spark, self.bootstrap_servers, self.topics, self.starting_offsets, group_id_prefix=self.group_id)
+
+    def triggered(self, writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+        """Micro-batches at the configured interval, or until what is available now is processed."""
+        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=self.trigger_interval)
+
 
 def load_rows(spark: SparkSession, records: DataFrame, lookups: DataFrame, zone: str = "UTC") -> DataFrame:
     """Analytics rows of topic records (batch or stream), without the write time."""
-    with_id = records.withColumn("id", kafka.record_id())
-    events = filters.startups(parse_events(with_id, keep=("id",)))
-    located = geo.enrich_geo(events, lookups)
+    return startup_rows(spark, parse_events(records.withColumn("id", kafka.record_id()), keep=("id",)), lookups, zone)
+
+
+def startup_rows(spark: SparkSession, events: DataFrame, lookups: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Analytics rows of the startups among parsed events with an ``id``, without the write time."""
+    located = geo.enrich_geo(filters.startups(events), lookups)
     return located.withColumn("date", date_string(spark, F.col("time"), zone)).withColumn(
         "hour", hour_string(spark, F.col("time"), zone)
     ).select(*[c for c in ETL_COLUMNS if c != "written_ms"])
@@ -130,14 +142,12 @@ def start(
 ):
     """Start the ETL stream; ``records`` defaults to a subscription of the configured topics."""
     if records is None:
-        records = kafka.read_topics(spark, settings.bootstrap_servers, settings.topics, settings.starting_offsets,
-                                    group_id_prefix=settings.group_id)
+        records = settings.read_topics(spark)
     writer = (
         load_rows(spark, records, lookups).writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", settings.checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=settings.trigger_interval)
-    return writer.start()
+    return settings.triggered(writer, available_now).start()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
