@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clickpulse.llm.hashing import IS_SPACE, shingle_hashes, text_bytes, word_hashes
-from clickpulse.llm.storage import id_key, public_id, text_key
+from clickpulse.llm.storage import id_key, public_id, stored, text_key
 
 MIN_WORDS = 50
-#: A short line is common when more than this share of its host's distinct texts, and more than this many, hold it.
-COMMON_SHARE = 0.1
+#: A line is common when more than so many documents hold it, of which near copies count as one.
 COMMON_TEXTS = 10
-#: A line of so many words is common when it stands in more than ``COMMON_TEXTS`` different surroundings.
+#: The same for lines of fewer than ``SEVERAL_WORDS`` words, which may recur by chance.
+COMMON_TEXTS_SHORT = 100
 SEVERAL_WORDS = 3
 #: A document is depleted when common lines hold more than this share of its words.
 DEPLETED_SHARE = 0.8
@@ -55,10 +55,9 @@ def text_measures(texts: pd.Series) -> pd.DataFrame:
 
 
 def _lines(docs: DataFrame, host: str) -> DataFrame:
-    """One row per line that holds a word: its normalised hash, number and words.
+    """One row per line that holds a word: its normalised hash, number and words, and the words of its text.
 
-    ``several`` tells whether the normalised line has ``SEVERAL_WORDS``. ``around`` has one of 64
-    bits set, chosen by the smallest hash of the text's other lines; near copies mostly agree in it.
+    ``several`` tells whether the normalised line has ``SEVERAL_WORDS``.
     """
     def read(line: Column, number: Column) -> Column:
         normal = F.trim(F.regexp_replace(F.lower(line), r"[\s\d\p{Punct}]+", " "))
@@ -70,34 +69,33 @@ def _lines(docs: DataFrame, host: str) -> DataFrame:
 
     texts = docs.select(id_key(), text_key(host), F.col(host).alias("host"), F.transform(F.split("text", "\n"), read).alias("lines"))
     texts = texts.withColumn("lines", F.transform(F.filter("lines", lambda line: line["words"] > 0), hashed))
-    texts = texts.withColumn("least", F.slice(F.array_sort(F.array_distinct(F.col("lines")["line"])), 1, 2))
+    texts = texts.withColumn("text_words", F.aggregate("lines", F.lit(0), lambda total, line: total + line["words"]))
     # The plain form makes Spark filter by the whole expression first, and so read every line twice.
-    lines = texts.select("doc_id", "text_key", "host", "least", F.inline_outer("lines")).filter("line is not null")
-    other = F.when(F.col("line") == F.col("least")[0], F.get("least", F.lit(1))).otherwise(F.col("least")[0])
-    return lines.withColumn("around", F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.coalesce(other, F.lit(0)), F.lit(64)).cast("int"))).drop("least")
+    return texts.select("doc_id", "text_key", "host", "text_words", F.inline_outer("lines")).filter("line is not null")
 
 
 def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """Per document that has any: numbers of its common lines, and the words they hold.
 
-    Lines are compared in lower case without digits and punctuation. A line's documents
-    are counted as distinct texts, so many exact copies of one document don't make its
-    lines common. A line of several words is common from a fixed number of documents on,
-    however large its host; there, near copies of one document mostly count once, as the
-    line stands among the same others. Rows without a host form one host of their own.
+    Lines are compared in lower case without digits and punctuation. A line is common from a fixed number
+    of its host's documents on, however large the host and however many lines recur together. Documents
+    are counted as distinct texts. Near copies of one document count once: nearly all of their words lie in
+    lines that many texts hold, and they go by the first of these lines. Rows without a host form one host
+    of their own.
     """
     lines = _lines(docs, host)
-    host_texts = docs.filter(F.col("text").rlike(_WORD)).select(F.col(host).alias("host"), text_key(host)).distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    frequent = (lines.select("host", "line", "several", "around", "text_key").distinct().groupBy("host", "line", "several")
-                .agg(F.count("*").alias("holders"), F.bit_count(F.bit_or("around")).alias("surroundings"))
-                .filter(F.col("holders") > COMMON_TEXTS))
-    same_host = frequent["host"].eqNullSafe(host_texts["host"])
-    widespread = F.col("several") & (F.col("surroundings") > COMMON_TEXTS)
-    common = (frequent.join(host_texts, same_host).filter(widespread | (F.col("holders") > COMMON_SHARE * F.col("texts")))
-              .select(frequent["host"].alias("common_host"), F.col("line").alias("common_line")))
-    hits = lines.join(common, lines["host"].eqNullSafe(common["common_host"]) & (lines["line"] == common["common_line"]))
-    return (hits.select("doc_id", "text_key", "line_no", "words").distinct().groupBy("doc_id", "text_key")
-            .agg(F.collect_list("line_no").alias("common_line_numbers"), F.sum("words").alias("common_words")))
+    frequent = (lines.select("host", "line", "text_key").distinct().groupBy(F.col("host").alias("frequent_host"), F.col("line").alias("frequent_line"))
+                .count().filter(F.col("count") > COMMON_TEXTS))
+    hits = stored(lines.join(frequent, lines["host"].eqNullSafe(frequent["frequent_host"]) & (lines["line"] == frequent["frequent_line"]))
+                  .select(lines["*"]).dropDuplicates(["doc_id", "text_key", "line_no"]))
+    same_text = Window.partitionBy("doc_id", "text_key")
+    is_copy = F.sum("words").over(same_text) > DEPLETED_SHARE * F.col("text_words")
+    holders = hits.select("host", "line", "several", F.when(is_copy, F.min("line").over(same_text)).otherwise(F.col("text_key")).alias("holder"))
+    limit = F.when(F.col("several"), COMMON_TEXTS).otherwise(COMMON_TEXTS_SHORT)
+    common = (holders.distinct().groupBy(F.col("host").alias("common_host"), F.col("line").alias("common_line"), "several")
+              .count().filter(F.col("count") > limit).drop("several", "count"))
+    found = hits.join(common, hits["host"].eqNullSafe(common["common_host"]) & (hits["line"] == common["common_line"]))
+    return found.groupBy("doc_id", "text_key").agg(F.collect_list("line_no").alias("common_line_numbers"), F.sum("words").alias("common_words"))
 
 
 def _fails(measures: Column) -> Column:

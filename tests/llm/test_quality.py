@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
+import pytest
+
 from clickpulse.llm.license_rules import FAMILIES, PHRASES, SPDX_IDS, signatures
 from clickpulse.llm.licenses import detected_licenses, license_report
 from clickpulse.llm.quality import passing_documents, quality_report
@@ -51,6 +54,43 @@ def test_lines_are_common_on_large_hosts_too(spark):
     assert kept == {**dict(enumerate(own)), **dict(near_copies)}
 
 
+@pytest.mark.parametrize("footer_lines", [1, 2, 5, 10])
+def test_boilerplate_of_any_length_goes(spark, footer_lines):
+    own = ["\n".join(" ".join(f"{chr(97 + k)}{chr(97 + d % 26)}{chr(97 + d // 26)}{chr(97 + j)}" for j in range(20)) for k in range(4)) for d in range(300)]
+    footer = "\n".join(f"footer part {chr(97 + k)} of this site" for k in range(footer_lines))
+    rows = [(d, f"{text}\n{footer}" if d < 30 else text) for d, text in enumerate(own)]
+    assert {r.doc_id: r.text for r in passing_documents(table(spark, rows)).collect()} == dict(enumerate(own))
+
+
+def verdicts(rows):
+    """Documents to keep, by the rule stated over plain lists of lines."""
+    texts = {t for _, t in rows if t}
+    lines = {t: [(re.sub(r"[^a-z]+", " ", x.lower()).strip(), len(x.split())) for x in t.split("\n") if x.strip()] for t in texts}
+    holders = Counter(line for own in lines.values() for line in {n for n, _ in own})
+    groups = {}
+    for text, own in lines.items():
+        frequent = [(n, w) for n, w in own if holders[n] > 10]
+        is_copy = sum(w for _, w in frequent) > 0.8 * sum(w for _, w in own)
+        for line, _ in frequent:
+            groups.setdefault(line, set()).add(frozenset(n for n, _ in frequent) if is_copy else text)
+    common = {line for line, found in groups.items() if len(found) > (10 if len(line.split()) >= 3 else 100)}
+    return sorted(i for i, t in rows if not measures(t)[-1] and sum(w for n, w in lines[t] if n in common) <= 0.8 * len(t.split()))
+
+
+def test_verdicts_equal_brute_force(spark):
+    rng = random.Random(8)
+    shared = ["".join(rng.choice("abcdefghijklm") for _ in range(9)) + f" {chr(97 + k)} shared line" * (k % 3) for k in range(12)]
+    rows = []
+    for doc in range(160):
+        own = [" ".join("".join(rng.choice("nopqrstuvwxyz") for _ in range(6)) for _ in range(rng.randint(3, 30))) for _ in range(rng.randint(0, 4))]
+        own += rng.sample(shared, rng.randint(0, 6)) + [" ".join(f"{x} {k}" for k in range(rng.randint(1, 9))) for x in rng.sample(shared[:4], 2)]
+        rows.append((doc, "\n".join(rng.sample(own, len(own)))))
+    copies = [(300 + k, rows[3][1] + f"\n{' '.join(rows[5][1].split()[:60])}\nedit {chr(97 + k)}") for k in range(20)]
+    got = quality_report(table(spark, rows + copies)).filter("kept").select("doc_id").collect()
+    assert sorted(r.doc_id for r in got) == verdicts(rows + copies)
+    assert 0 < len(got) < len(rows + copies)
+
+
 def base_places(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     found = [(i, label) for phrase, label in PHRASES for i in range(len(words)) if words[i:i + len(phrase.split())] == phrase.split()]
