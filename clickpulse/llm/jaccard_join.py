@@ -38,6 +38,8 @@ MOST_MATCHES = 4
 KEY_SLOT_BITS = 18
 #: Cost of comparing two documents, in postings read.
 COMPARE_COST = 20
+#: Bytes of a shingle's hash that are sent along to compare two sets.
+PACKED_BYTES = 6
 #: A set's outline counts its shingles in this many parts of the hash range.
 OUTLINE_PARTS = 128
 
@@ -157,9 +159,20 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return both.filter(enough).filter(room).select("a", "b")
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash. Of two sets of 500, different shingles agree in them once in 10**9 pairs."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :PACKED_BYTES].tobytes()
+
+
+def unpacked(raw: bytes) -> np.ndarray:
+    shingles = np.zeros((len(raw) // PACKED_BYTES, 8), np.uint8)
+    shingles[:, :PACKED_BYTES] = np.frombuffer(raw, np.uint8).reshape(-1, PACKED_BYTES)
+    return shingles.view(">u8").ravel()
+
+
 @pandas_udf(LongType())
 def _common(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
+    return pd.Series([len(np.intersect1d(unpacked(a), unpacked(b), assume_unique=True))
                       for a, b in zip(left, right)], dtype="int64")
 
 
@@ -192,7 +205,7 @@ def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, perc
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_batches(batch):
-                sets = [shingle_set(t, size).tobytes() for t in part.column("text").to_pylist()]
+                sets = [packed(shingle_set(t, size)) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
     # Stored, so that Spark knows its size and can leave the texts where they are if few are wanted.
@@ -202,7 +215,7 @@ def linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, perc
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     both = pairs.join(right, "b").join(left, "a")
-    total = F.length("left") / 8 + F.length("right") / 8
+    total = (F.length("left") + F.length("right")) / PACKED_BYTES
     return stored(both.filter((100 + percent) * _common("left", "right") >= percent * total).select("a", "b"))
 
 
