@@ -1,36 +1,24 @@
-"""Bounded-memory first-seen detection with one Bloom filter per device type.
+"""First-seen detection in bounded memory with one Bloom filter per device type.
 
-A Bloom filter never forgets a device, so only a device's first row can be
-reported unseen; a false positive makes the filter claim a device it never saw
-and the first sighting is missed.  That lets the work be cut down before any
-Python runs: Spark first reduces the rows to one per ``(device_type, device)``
-with its lowest order value (a partially aggregated ``groupBy``, so a hot
-device costs nothing extra), and only these distinct devices are fed, in order,
-through the filters.
+A Bloom filter reports a device as new if one of its bits is still unset, and sets its bits. So a
+row is reported exactly if it is the first in order to set some bit. That turns a walk through all
+rows into an aggregation: for every bit of a device type's filter, the lowest order value among the
+rows that set it. Tasks aggregate their own rows first, and none ever holds more than the filters,
+however many devices there are.
 
-A device type can hold most devices, so its filter is split into shards
-chosen by a hash of the device; each shard receives ``capacity / shards`` of
-the capacity at the same false-positive rate, which keeps the total memory
-and error of one filter of the full capacity while the work spreads over the
-shards.  The shard count of a type grows with its distinct devices (at least
-``shards``, and enough that no shard receives more than ``max_group``
-devices), so no single pandas group grows with the data.  Bit positions come
-from two 64-bit ``xxhash64`` values computed in the JVM (double hashing).
+A filter never forgets a device, so none is reported twice. It may take a new device for a known one
+if others have set all of its bits.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.config import BLOOM_CAPACITY, BLOOM_FPP
 from clickpulse.functions.events import flag_or_zero
-from clickpulse.functions.shipping import ship_by_value
-from clickpulse.operators.first_seen import KEYS, first_sightings
 
 
 def bloom_size(capacity: int, fpp: float) -> tuple[int, int]:
@@ -40,57 +28,14 @@ def bloom_size(capacity: int, fpp: float) -> tuple[int, int]:
     return bits, hashes
 
 
-def _claimed_by_filter(capacity: int, fpp: float):
-    """Per shard: walk devices in first-sighting order; report whether the filter claimed each."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        shards = int(pdf["_shards"].iloc[0])
-        bits, hashes = bloom_size(max(1, capacity // shards), fpp)
-        pdf = pdf.sort_values("_order", kind="stable")
-        h1 = pdf["_h1"].to_numpy(dtype=np.int64).astype(np.uint64)
-        h2 = pdf["_h2"].to_numpy(dtype=np.int64).astype(np.uint64)
-        steps = np.arange(hashes, dtype=np.uint64)
-        positions = ((h1[:, None] + steps[None, :] * (h2[:, None] | np.uint64(1))) % np.uint64(bits)).astype(np.int64)
-        filt = np.zeros(bits, dtype=bool)
-        claimed = np.empty(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
-            pos = positions[i]
-            claimed[i] = bool(filt[pos].all())
-            filt[pos] = True
-        return pd.DataFrame(
-            {
-                "device_type": pdf["device_type"].to_numpy(),
-                "device": pdf["device"].to_numpy(),
-                "_order": pdf["_order"].to_numpy(),
-                "_claimed": claimed,
-            }
-        )
-
-    return run
-
-
-def bloom_first_sightings(
-    rows: DataFrame,
-    order_col: str = "seq",
-    capacity: int = BLOOM_CAPACITY,
-    fpp: float = BLOOM_FPP,
-    shards: int = 16,
-) -> DataFrame:
-    """First sightings the filters report as unseen: ``device_type, device, <order_col>``."""
-    firsts = first_sightings(rows, (order_col,))
-    keyed = firsts.select(
-        *KEYS,
-        F.col(order_col).alias("_order"),
-        F.lit(shards).alias("_shards"),
-        F.pmod(F.xxhash64("device"), F.lit(shards)).alias("_shard"),
-        F.xxhash64("device").alias("_h1"),
-        F.xxhash64("device", F.lit("clickpulse-bloom")).alias("_h2"),
-    )
-    verdicts = keyed.groupBy("device_type", "_shard").applyInPandas(
-        _claimed_by_filter(capacity, fpp),
-        schema="device_type string, device string, _order long, _claimed boolean",
-    )
-    return verdicts.filter(~F.col("_claimed")).select(*KEYS, F.col("_order").alias(order_col))
+def bloom_filters(rows: DataFrame, order_col: str = "seq", capacity: int = BLOOM_CAPACITY, fpp: float = BLOOM_FPP) -> DataFrame:
+    """The set bits of each device type's filter, with the order value of the row that set them: ``device_type, bit, <order_col>``."""
+    bits, hashes = bloom_size(capacity, fpp)
+    start = F.pmod(F.xxhash64("device"), F.lit(bits))
+    step = F.pmod(F.xxhash64("device", F.lit("clickpulse-bloom")), F.lit(bits - 1)) + 1
+    keyed = rows.filter(F.col("device_type").isNotNull() & F.col("device").isNotNull())
+    own_bits = F.explode(F.array(*[(start + i * step) % bits for i in range(hashes)])).alias("bit")
+    return keyed.select("device_type", order_col, own_bits).groupBy("device_type", "bit").agg(F.min(order_col).alias(order_col))
 
 
 def mark_first_seen_bloom(
@@ -99,10 +44,12 @@ def mark_first_seen_bloom(
     order_col: str = "seq",
     capacity: int = BLOOM_CAPACITY,
     fpp: float = BLOOM_FPP,
-    shards: int = 16,
 ) -> DataFrame:
-    """Like exact first-seen flagging, but with the filters' verdicts: may miss, never flags twice."""
-    unseen = bloom_first_sightings(rows, order_col, capacity, fpp, shards).select(order_col, F.lit(True).alias("_new"))
+    """Like exact first-seen flagging, but with the filters' verdicts: may miss, never flags twice.
+
+    ``order_col`` must be unique. Rows without a device or device type keep their flag.
+    """
+    unseen = bloom_filters(rows, order_col, capacity, fpp).select(order_col, F.lit(True).alias("_new")).distinct()
     flagged = F.when(F.col("_new"), F.lit(1)).otherwise(flag_or_zero(F.col(flag_col)))
     return rows.join(unseen, order_col, "left").withColumn(flag_col, flagged.cast("int")).drop("_new")
 
@@ -112,10 +59,7 @@ def new_devices_by_type_bloom(
     order_col: str = "seq",
     capacity: int = BLOOM_CAPACITY,
     fpp: float = BLOOM_FPP,
-    shards: int = 16,
 ) -> DataFrame:
     """Per device type, the number of rows the filter reports as unseen."""
-    unseen = bloom_first_sightings(rows, order_col, capacity, fpp, shards)
+    unseen = bloom_filters(rows, order_col, capacity, fpp).select("device_type", order_col).distinct()
     return unseen.groupBy("device_type").agg(F.count(F.lit(1)).alias("new_devices"))
-
-ship_by_value(__name__)

@@ -176,6 +176,27 @@ def test_routed_folders_hold_each_record_where_the_rule_says(spark, tmp_path):
         "partition=0", "partition=1", "partition=2"]
 
 
+def test_bloom_flags_equal_a_filter_walked_row_by_row(spark):
+    from clickpulse.operators.bloom import bloom_filters, bloom_size, mark_first_seen_bloom
+
+    # Few bits for many devices, so that the filters are often wrong.
+    rows = [(seq, f"d{seq * 7 % 61}" if seq % 11 else None, "phone" if seq % 3 else "tv", 0) for seq in range(300)]
+    df = spark.createDataFrame(rows, "seq long, device string, device_type string, nu int")
+    capacity, fpp = 12, 0.2
+    bits = {device: set() for _, device, _, _ in rows if device}
+    alone = df.withColumn("device_type", F.col("device"))  # a filter of its own for each device shows its bits
+    for r in bloom_filters(alone, "seq", capacity, fpp).collect():
+        bits[r.device_type].add(r.bit)
+    filters, expected = {}, {}
+    for seq, device, device_type, _ in rows:
+        known = filters.setdefault(device_type, set())
+        expected[seq] = int(device is not None and not bits[device] <= known)
+        known |= bits.get(device, set())
+    assert {r.seq: r.nu for r in mark_first_seen_bloom(df, capacity=capacity, fpp=fpp).collect()} == expected
+    assert max(map(len, filters.values())) <= bloom_size(capacity, fpp)[0]
+    assert sum(expected.values()) < len({(d, t) for _, d, t, _ in rows if d})
+
+
 def test_bloom_within_capacity_misses_at_most_the_rate(spark):
     from clickpulse.operators.bloom import mark_first_seen_bloom, new_devices_by_type_bloom
 
