@@ -26,11 +26,14 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and return the table read back.
 
     Later steps then depend on replicated files rather than on executors, and
-    are not computed twice.
+    are not computed twice. The shuffle files behind ``df`` are of no more use;
+    Spark deletes them once its session has collected its garbage, which can
+    take half an hour, and is asked to do so here.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
