@@ -28,6 +28,21 @@ def read_table(
     return spark.read.jdbc(url, query, properties=props)
 
 
+def key_ranges(key: str, low: int | None, high: int | None, readers: int) -> list[str]:
+    """SQL conditions that give each reader its own range of ``key`` between ``low`` and ``high``.
+
+    Together they hold for every row exactly once: the first range also takes what is below it and null keys, the last
+    what is above. An empty table, without bounds, has one range.
+    """
+    if low is None or high is None:
+        return ["1 = 1"]
+    edges = sorted({low + (high + 1 - low) * k // readers for k in range(1, readers)} - {low})
+    if not edges:
+        return ["1 = 1"]
+    inner = [f"{key} >= {a} AND {key} < {b}" for a, b in zip(edges, edges[1:])]
+    return [f"{key} < {edges[0]} OR {key} IS NULL", *inner, f"{key} >= {edges[-1]}"]
+
+
 def read_table_parallel(
     spark: SparkSession,
     url: str,
@@ -39,16 +54,10 @@ def read_table_parallel(
 ) -> DataFrame:
     """Scan ``table`` with ``readers`` parallel connections, each over its own range of ``key``.
 
-    The key bounds come from one ``min/max`` query pushed to the database; the
-    ranges cover every value (Spark leaves the first and last open), so each row
-    is read exactly once.
+    The key bounds come from one ``min/max`` query pushed to the database; each
+    row is read exactly once, rows that arrive outside the bounds included.
     """
     props = dict(properties or {})
     bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b", properties=props)
-    lo, hi = bounds.first()
     query = f"(SELECT {', '.join(columns)} FROM {table}) t"
-    if lo is None:
-        return spark.read.jdbc(url, query, properties=props)
-    return spark.read.jdbc(
-        url, query, column=key, lowerBound=int(lo), upperBound=int(hi) + 1, numPartitions=readers, properties=props
-    )
+    return spark.read.jdbc(url, query, predicates=key_ranges(key, *bounds.first(), readers), properties=props)

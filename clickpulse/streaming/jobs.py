@@ -142,8 +142,9 @@ def processing_time_sums_stream(values: DataFrame, value_col: str = "value", siz
 
     The processing time is taken once per micro-batch (``current_timestamp`` is
     constant within a batch), as a clock on the receiving side would stamp it.
+    The clock never goes back, so a window leaves the state once it is over.
     """
-    stamped = values.withColumn("processed_at", F.current_timestamp())
+    stamped = values.withColumn("processed_at", F.current_timestamp()).withWatermark("processed_at", "0 seconds")
     return (
         stamped.groupBy(F.window("processed_at", _interval(size_ms)).alias("w"))
         .agg(F.sum(value_col).alias("total"), F.count(F.lit(1)).alias("n"))

@@ -36,3 +36,14 @@ def test_cli_runs_a_batch_job_to_parquet(spark, sf0001, tmp_path):
     written = spark.read.parquet(out)
     assert written.columns == ["os", "nu", "cnt"]
     assert rows_of(written) == rows_of(cli.BATCH_JOBS["startups_by_os"](spark, sf0001))
+
+
+def test_key_ranges_hold_every_row_once(spark):
+    from clickpulse.sources.jdbc import key_ranges
+
+    for low, high in [(None, None), (5, 5), (-3, 4), (1, 2), (10, 1000)]:
+        keys = [low, high, None, -10_000, 10_000, 4, 7, 500]
+        df = spark.createDataFrame([(k,) for k in keys], "id long")
+        ranges = key_ranges("id", low, high, 3)
+        assert 1 <= len(ranges) <= 3
+        assert sum(df.filter(r).count() for r in ranges) == len(keys)
