@@ -7,17 +7,19 @@ caller (see :mod:`clickpulse.streaming.runner`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.config import SLIDE_MS, TOP_N, TUMBLE_MS, WATERMARK_DELAY_MS, WINDOW_MS
 from clickpulse.functions.events import flag_or_zero, is_not_startup, is_startup
 from clickpulse.functions.timefmt import event_timestamp
-from clickpulse.operators import geo
+from clickpulse.operators import geo, ranking
 from clickpulse.operators.parsing import parse_events, parse_traffic
 from clickpulse.plans import word_reports
 from clickpulse.sinks.topic import labelled_message
-from clickpulse.streaming import stateful
+from clickpulse.streaming import runner, stateful
 
 
 def _interval(ms: int) -> str:
@@ -119,24 +121,35 @@ def late_dropping_counts_stream(events: DataFrame, delay_ms: int = WATERMARK_DEL
     )
 
 
-def top_products_stream(events: DataFrame, n: int = TOP_N, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
-    """Each window's top products as one ordered list, emitted once when the watermark passes the end.
+RANKING_KEYS = ["event", "category", "start_ms"]
 
-    The second aggregation groups by the window of the first, so both keep
-    event-time state that the watermark evicts after emitting.
-    """
-    counted = windowed_counts_stream(events, delay_ms)
-    head = F.slice(
-        F.sort_array(F.collect_list(F.struct((-F.col("cnt")).alias("neg"), F.col("product").alias("p")))), 1, n
+
+def ranked_windows(counts: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Per event, category and window of product counts, its ``n`` top ``products`` and their ``counts`` as lists."""
+    top = ranking.top_products(counts, n).groupBy("event", "category", "start_ms", "end_ms").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "product", "cnt"))).alias("top")
     )
-    ranked = counted.groupBy("window", "event", "category").agg(head.alias("top"))
-    return window_bounds(ranked).select(
-        "event", "category", "start_ms", "end_ms",
-        F.transform("top", lambda x: x["p"]).alias("products"),
-        F.transform("top", lambda x: -x["neg"]).alias("counts"),
+    return top.select(
+        "event", "category", "start_ms", "end_ms", F.col("top.product").alias("products"), F.col("top.cnt").alias("counts")
     )
 
 
+def top_products_writer(path: str, n: int = TOP_N) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for :func:`late_dropping_counts_stream` in ``append`` mode: store each window's
+    ranking when the window closes.
+
+    All counts of a window leave the stream's state in the same micro-batch, so ranking that batch is final and needs
+    no state of its own. Each task keeps ``n`` products per window before the shuffle. A retried batch writes the
+    same rankings again; read them with ``runner.read_latest_totals(spark, path, RANKING_KEYS)``.
+    """
+    write = runner.latest_totals_writer(path)
+
+    def rank_closed_windows(counts: DataFrame, batch_id: int) -> None:
+        write(ranked_windows(counts, n), batch_id)
+
+    return rank_closed_windows
+
+
 def processing_time_sums_stream(values: DataFrame, value_col: str = "value", size_ms: int = TUMBLE_MS) -> DataFrame:
     """Unkeyed sum per tumbling window of wall-clock processing time (``update`` mode).
 

@@ -35,21 +35,18 @@ def pair_average_stream(readings: DataFrame, n: int = AVG_WINDOW) -> DataFrame:
         pdf = _sorted(frames, ["seq"])
         count, total = state.get if state.exists else (0, 0)
         values = pdf["value"].to_numpy(dtype=np.int64)
-        seqs = pdf["seq"].to_numpy(dtype=np.int64)
-        out_seq, out_avg = [], []
-        for v, s in zip(values, seqs):
-            count += 1
-            total += int(v)
-            if count == n:
-                out_seq.append(int(s))
-                out_avg.append(total / n)
-                count, total = 0, 0
-        if count:
-            state.update((count, total))
+        # The first group starts with the values already counted.
+        starts = np.append(0, np.arange(n - count, len(values), n))
+        sums = np.add.reduceat(values, starts)
+        sums[0] += total
+        full, rest = divmod(count + len(values), n)
+        if rest:
+            state.update((rest, int(sums[full])))
         else:
             state.remove()
-        if out_seq:
-            yield pd.DataFrame({"sensor_id": [key[0]] * len(out_seq), "end_seq": out_seq, "avg": out_avg})
+        if full:
+            ends = pdf["seq"].to_numpy(dtype=np.int64)[n - count - 1::n]
+            yield pd.DataFrame({"sensor_id": key[0], "end_seq": ends, "avg": sums[:full] / n})
 
     rows = readings.filter("value IS NOT NULL").select("sensor_id", "seq", "value")
     return rows.groupBy("sensor_id").applyInPandasWithState(
@@ -68,28 +65,17 @@ def threshold_alert_stream(
 
     def step(key, frames, state: GroupState):
         pdf = _sorted(frames, ["seq"])
-        pending = list(state.get[0]) if state.exists else []
-        out_seq, out_vals = [], []
-        for v, s in zip(pdf["value"].to_numpy(dtype=np.int64), pdf["seq"].to_numpy(dtype=np.int64)):
-            pending.append(int(v))
-            if len(pending) == n:
-                out_seq.append(int(s))
-                out_vals.append(pending)
-                pending = []
-        if pending:
-            state.update((pending,))
+        pending = state.get[0] if state.exists else []
+        values = np.append(np.array(pending, np.int64), pdf["value"].to_numpy(dtype=np.int64))
+        full, rest = divmod(len(values), n)
+        if rest:
+            state.update((values[full * n:].tolist(),))
         else:
             state.remove()
-        if out_seq:
-            sensor = key[0]
-            yield pd.DataFrame(
-                {
-                    "sensor": [sensor] * len(out_seq),
-                    "label": [sensor + suffix] * len(out_seq),
-                    "end_seq": out_seq,
-                    "values": out_vals,
-                }
-            )
+        if full:
+            ends = pdf["seq"].to_numpy(dtype=np.int64)[n - len(pending) - 1::n]
+            lists = list(values[:full * n].reshape(full, n))
+            yield pd.DataFrame({"sensor": key[0], "label": key[0] + suffix, "end_seq": ends, "values": lists})
 
     rows = readings.filter(f"sensor IS NOT NULL AND value IS NOT NULL AND value >= {int(threshold)}")
     return rows.select("sensor", "seq", "value").groupBy("sensor").applyInPandasWithState(
@@ -161,11 +147,13 @@ def first_seen_bloom_stream(
             h1 = pdf["_h1"].to_numpy(dtype=np.int64).astype(np.uint64)
             h2 = pdf["_h2"].to_numpy(dtype=np.int64).astype(np.uint64) | np.uint64(1)
             positions = ((h1[:, None] + steps[None, :] * h2[:, None]) % np.uint64(bits)).astype(np.int64)
-            for i in range(len(pdf)):
-                pos = positions[i]
-                if not filt[pos].all():
+            # Only the first row of a device that the filter doesn't know yet can change it.
+            fresh = np.flatnonzero(~filt[positions].all(axis=1))
+            fresh = fresh[~pdf[["_h1", "_h2"]].iloc[fresh].duplicated().to_numpy()]
+            for i in fresh:
+                if not filt[positions[i]].all():
                     flags[i] = 1
-                    filt[pos] = True
+                    filt[positions[i]] = True
             state.update((np.packbits(filt).tobytes(),))
         out = pdf[columns].copy()
         out[columns[flag_pos]] = flags

@@ -18,7 +18,7 @@ from tests.conftest import rows_of
 BASE_MS = 1704067200000  # 2024-01-01 00:00 UTC
 
 
-def _run_in_batches(spark, batches, schema, build, mode="append", keys=None):
+def _run_in_batches(spark, batches, schema, build, mode="append", keys=None, writer=runner.latest_totals_writer):
     """Land each batch as its own file and run the stream to completion after every landing."""
     base = tempfile.mkdtemp(prefix="clickpulse-stream-test-")
     landing, out, ckpt = os.path.join(base, "in"), os.path.join(base, "out"), os.path.join(base, "ckpt")
@@ -26,7 +26,7 @@ def _run_in_batches(spark, batches, schema, build, mode="append", keys=None):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
         stream = build(spark.readStream.schema(schema).parquet(landing))
         if keys:
-            runner.run_available(stream, ckpt, mode, foreach_batch=runner.latest_totals_writer(out))
+            runner.run_available(stream, ckpt, mode, foreach_batch=writer(out))
         else:
             runner.run_available(stream, ckpt, mode, path=out)
     if keys:
@@ -150,11 +150,24 @@ def test_stream_ranking_matches_batch_when_no_row_is_late(spark):
     expected = {k: ([p for _, p, _ in sorted(v)], [c for _, _, c in sorted(v)]) for k, v in expected.items()}
     # Made-up closing marker: a startup far in the future closes every window.
     closing = [(1000, "startup", BASE_MS + 10_000_000, None)]
-    got = _run_in_batches(spark, _splits(rows, 4) + [closing, []], EVENT_SCHEMA, jobs.top_products_stream)
+    got = _run_in_batches(spark, _splits(rows, 4) + [closing, []], EVENT_SCHEMA, jobs.late_dropping_counts_stream,
+                          keys=jobs.RANKING_KEYS, writer=jobs.top_products_writer)
     ranked = {(r["event"], r["category"], r["start_ms"]): (list(r["products"]), list(r["counts"])) for r in got.collect()}
     assert ranked == expected
 
 
+def test_a_retried_batch_of_closed_windows_is_ranked_once(spark, tmp_path):
+    counts = spark.createDataFrame(
+        [("view", "c", p, n, 0, 300000) for p, n in [("p4", 5), ("p1", 2), ("p2", 5), ("p3", 9)]] + [(None, None, "q", 1, 0, 300000)],
+        "event string, category string, product string, cnt long, start_ms long, end_ms long")
+    write = jobs.top_products_writer(str(tmp_path / "rankings"))
+    write(counts, 3)
+    write(counts, 3)
+    got = runner.read_latest_totals(spark, str(tmp_path / "rankings"), jobs.RANKING_KEYS)
+    assert sorted(((r.event, r.products, r.counts) for r in got.collect()), key=str) == [
+        ("view", ["p3", "p2", "p4"], [9, 5, 5]), (None, ["q"], [1])]
+
+
 def test_stream_traffic_totals_match_last_running_sums(spark):
     from clickpulse.operators.parsing import parse_traffic
 
