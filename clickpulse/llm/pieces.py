@@ -25,6 +25,10 @@ SPACE = "▁"
 #: Words whose pieces a task remembers between batches.
 REMEMBERED = 600_000
 _UNIT = re.compile(f"{SPACE}?[^{SPACE}]+|{SPACE}+(?={SPACE})|{SPACE}")
+#: Words of more characters are relaxed edge by edge; shorter ones together, position by position.
+LONG_WORD = 300
+#: Pairs of neighbouring edges of long words that are judged at once.
+_PAIRS_AT_ONCE = 1 << 20
 _NEVER = 1 << 40
 #: Slots for pairs of pieces whose border has been judged; a power of two.
 _JUDGED = 1 << 20
@@ -163,10 +167,16 @@ class PieceModel:
         start = np.concatenate([start, missing])
         size = np.concatenate([size, width[missing]])
         piece = np.concatenate([piece, np.full(len(missing), self.unknown)])
-        offset = (np.arange(len(raw)) - np.repeat(begins, ends - begins))[start]
+        trace = self._trace_long if len(words[0]) > LONG_WORD else self._trace_short
+        yield from self._spelled(raw, len(words), *trace(begins, ends - 1, start, size, piece))
+
+    def _trace_short(self, begins: np.ndarray, ends: np.ndarray, start: np.ndarray, size: np.ndarray, piece: np.ndarray) -> tuple:
+        """Word, piece, start and end of every edge on the words' paths, all words at once."""
+        length = int(ends[-1]) + 1
+        offset = (np.arange(length) - np.repeat(begins, ends + 1 - begins))[start]
         order = np.argsort(offset, kind="stable")
         start, size, piece, offset = start[order], size[order], piece[order], offset[order]
-        last, before = np.full(len(raw) + 1, -1), np.zeros(len(raw) + 1, np.int64)
+        last, before = np.full(length + 1, -1), np.zeros(length + 1, np.int64)
         bounds = np.append(np.flatnonzero(np.diff(offset, prepend=-1)), len(offset))
         for a, b in zip(bounds, bounds[1:]):
             here, previous = np.arange(a, b), last[start[a:b]]
@@ -175,10 +185,7 @@ class PieceModel:
                 here = here[self.stay_apart(last[start[here]], piece[here])]
             last[start[here] + size[here]] = piece[here]
             before[start[here] + size[here]] = start[here]
-        yield from self._paths(raw, begins, ends - 1, last, before)
-
-    def _paths(self, raw: np.ndarray, begins: np.ndarray, ends: np.ndarray, last: np.ndarray, before: np.ndarray) -> Iterator[bytes]:
-        """Walk back from the end of every word at once, and return the ids of each."""
+        # Walk back from the end of every word.
         word, at, steps = np.arange(len(begins)), ends, []
         while len(word):
             steps.append((word, last[at], before[at], at))
@@ -187,7 +194,43 @@ class PieceModel:
             word, at = word[left], at[left]
         word, piece, start, end = (np.concatenate(column) for column in zip(*steps))
         order = np.lexsort((start, word))
-        word, piece, start, end = word[order], piece[order], start[order], end[order]
+        return word[order], piece[order], start[order], end[order]
+
+    def _trace_long(self, begins: np.ndarray, ends: np.ndarray, start: np.ndarray, size: np.ndarray, piece: np.ndarray) -> tuple:
+        """The same for long words: neighbouring edges are judged in blocks, then followed one by one."""
+        order = np.argsort(start, kind="stable")
+        start, piece, end = start[order], piece[order], (start + size)[order]
+        by_end = np.argsort(end, kind="stable")
+        first = np.searchsorted(end[by_end], start)
+        count = np.searchsorted(end[by_end], start, "right") - first
+        # Place of an edge among those that end where it ends.
+        place = np.empty(len(end), np.int64)
+        place[by_end] = np.arange(len(end)) - np.searchsorted(end[by_end], end[by_end])
+        place, opening = place.tolist(), np.isin(start, begins)
+        reached = [-1] * (int(ends[-1]) + 1)
+        block = np.cumsum(count) // _PAIRS_AT_ONCE
+        bounds = np.append(np.flatnonzero(np.diff(block, prepend=-1)), len(block))
+        for a, b in zip(bounds, bounds[1:]):
+            own = count[a:b]
+            base = np.cumsum(own) - own
+            previous = by_end[np.repeat(first[a:b] - base, own) + np.arange(own.sum())]
+            apart = self.stay_apart(piece[previous], np.repeat(piece[a:b], own)).tobytes()
+            edges = zip(range(a, b), opening[a:b].tolist(), start[a:b].tolist(), end[a:b].tolist(), base.tolist())
+            for edge, opens, begin, stop, pairs in edges:
+                if opens or ((left := reached[begin]) >= 0 and apart[pairs + place[left]]):
+                    reached[stop] = edge
+        path, word, begun = [], [], start.tolist()
+        for w, (begin, at) in enumerate(zip(begins.tolist(), ends.tolist())):
+            steps = []
+            while at > begin:
+                steps.append(reached[at])
+                at = begun[reached[at]]
+            path += reversed(steps)
+            word += [w] * len(steps)
+        return np.array(word), piece[path], start[path], end[path]
+
+    def _spelled(self, raw: np.ndarray, words: int, word: np.ndarray, piece: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
+        """The ids of each word, from its path."""
         # A character that is no piece becomes its bytes.
         count = np.where(piece == self.unknown, end - start, 1)
         row = np.repeat(np.arange(len(piece)), count)
@@ -196,7 +239,7 @@ class PieceModel:
         inside = np.arange(len(row)) - (np.cumsum(count) - count)[row]
         ids[spelled] = self.first_byte + raw[start[row[spelled]] + inside[spelled]]
         joined = ids.astype(np.int32).tobytes()
-        bounds = np.concatenate([[0], 4 * np.cumsum(np.bincount(word, count, len(begins)))]).astype(int).tolist()
+        bounds = np.concatenate([[0], 4 * np.cumsum(np.bincount(word, count, words))]).astype(int).tolist()
         for a, b in zip(bounds, bounds[1:]):
             yield joined[a:b]
 
@@ -209,7 +252,8 @@ class PieceModel:
             fresh = list({u for own in units for u in own})
         runs = [u for u in fresh if u[-1] == SPACE]
         words = [u for u in fresh if u[-1] != SPACE]
-        self.known.update(zip(words, self._encode_words(words)) if words else ())
+        for group in ([w for w in words if len(w) <= LONG_WORD], [w for w in words if len(w) > LONG_WORD]):
+            self.known.update(zip(group, self._encode_words(group)) if group else ())
         self.known.update((run, self._encode_spaces(len(run))) for run in runs)
         return [np.frombuffer(self._joined(own), np.int32) for own in units]
 

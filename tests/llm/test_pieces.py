@@ -27,6 +27,16 @@ def test_ids_equal_the_library(seed):
         assert model.decode(ids) == text
 
 
+def test_long_runs_without_blanks_equal_the_library():
+    rng = random.Random(3)
+    syllables = ["inter", "nation", "al", "the", "ing", "漢字", "かな", "é", "🙂", "0", "==", "a", "\n", "Qx"]
+    texts = ["".join(rng.choice(syllables) for _ in range(n)) for n in (90, 300, 5_000, 150_000)]
+    texts += ["=" * 100_000, "a" * 301, "short words before " + "b" * 400 + " and after"]
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    for text, ids in zip(texts, piece_model(MODEL).encode(texts)):
+        assert ids.tolist() == library.encode(text), text[:80]
+
+
 def test_documents_come_back(spark):
     rows = passages(41)
     got = encoded_documents(table(spark, rows), MODEL).collect()
