@@ -19,6 +19,12 @@ def only_new_rows(batch: DataFrame, existing_keys: DataFrame, key: str) -> DataF
     return batch.join(existing_keys.select(key), key, "left_anti")
 
 
+def stored_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Keys of ``table`` between the batch's lowest and highest, so that the scan skips the rest; none for an empty batch."""
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return table.select(key).filter(F.col(key).between(F.lit(low), F.lit(high)))
+
+
 def idempotent_jdbc_writer(
     url: str, table: str, key: str = "seq", batch_rows: int = 50, properties: dict | None = None
 ) -> Callable[[DataFrame, int], None]:

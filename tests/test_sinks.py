@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from clickpulse.sinks.jdbc import only_new_rows
+from clickpulse.sinks.jdbc import only_new_rows, stored_keys
 from clickpulse.sinks.kv_hash import hash_rows
 from clickpulse.sinks.text import tab_line
 from clickpulse.sinks.topic import labelled_message
@@ -29,3 +29,10 @@ def test_hash_rows_are_text(spark):
     df = spark.createDataFrame([("iOS", 1, 5)], "os string, nu int, cnt long")
     rows = hash_rows(df, "h", F.concat(F.col("os"), F.lit("_"), F.col("nu")), F.col("cnt"))
     assert rows.collect()[0].asDict() == {"hash_key": "h", "field": "iOS_1", "value": "5"}
+
+
+def test_stored_keys_are_read_within_the_batch_range_only(spark):
+    table = spark.range(10).withColumnRenamed("id", "seq")
+    batch = spark.createDataFrame([(4,), (7,), (None,)], "seq long")
+    assert rows_of(stored_keys(table, batch, "seq")) == [(4,), (5,), (6,), (7,)]
+    assert stored_keys(table, batch.filter("seq > 7"), "seq").count() == 0
