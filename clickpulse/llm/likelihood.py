@@ -8,7 +8,7 @@ the others are joined, so nothing that grows with the corpus passes through one
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from clickpulse.llm.repeats import small_batches
 from clickpulse.llm.storage import stored
 
 VOCABULARY = 1024
-#: Words whose counts every task holds.
+#: At most so many words, the most frequent, have counts that every task holds.
 SHARED_COUNTS = 1 << 17
 #: Training goes over all documents in this many disjoint parts, one after another.
 PARTS = 16
@@ -65,7 +65,7 @@ class Corpus:
     @classmethod
     def of(cls, counts: DataFrame) -> Corpus:
         tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        top = counts.orderBy(F.desc("n"), "word").limit(SHARED_COUNTS).toPandas()
+        top = _most_frequent(counts).toPandas().sort_values(["n", "word"], ascending=[False, True])
         n = top["n"].to_numpy(np.int64)
         words = top["word"].to_numpy(np.int64).view(np.uint64)
         ids = np.arange(1, len(n) + 1)
@@ -82,6 +82,34 @@ class Corpus:
         found = self.words[at] == words
         return np.where(found, self.ids[at], 0), np.where(found, self.counts[at], 0)
 
+    def network_ids(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from words to network ids alone; it searches the network's vocabulary only."""
+        words, ids = self.words[self.ids > 0], self.ids[self.ids > 0]
+
+        def find(wanted: np.ndarray) -> np.ndarray:
+            if not len(words):
+                return np.zeros(len(wanted), np.int32)
+            at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
+            return np.where(words[at] == wanted, ids[at], 0)
+
+        return find
+
+
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent words, ``SHARED_COUNTS`` at most.
+
+    Words are cut off by size class, 32 to a doubling of the count. The classes are counted
+    first, so only the words that are wanted travel to the driver.
+    """
+    size = F.floor(32 * F.log2("n"))
+    least, found = None, 0
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        found += row["count"]
+        if found > SHARED_COUNTS:
+            break
+        least = row["size"]
+    return counts.filter(size >= least) if least is not None else counts.limit(0)
+
 
 def blocks(batches: Iterator[pa.RecordBatch], read) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Rows and tokens of documents, in blocks of about ``BLOCK_TOKENS`` tokens."""
@@ -120,8 +148,8 @@ def trained(docs: DataFrame, corpus: Corpus) -> Network:
 
     for part in training_parts(docs):
         def learn(batches: Iterator[pa.RecordBatch], start: Network = network) -> Iterator[pa.RecordBatch]:
-            trainer, size = Trainer(start), 0
-            for _, documents in blocks(batches, lambda row, text: (row, shared.value.look_up(tokens_of(text))[0])):
+            trainer, size, ids_of = Trainer(start), 0, shared.value.network_ids()
+            for _, documents in blocks(batches, lambda row, text: (row, ids_of(tokens_of(text)))):
                 trainer.learn(documents, end)
                 size += sum(map(len, documents))
             if size:

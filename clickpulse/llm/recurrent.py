@@ -4,11 +4,15 @@ The probability of a word is that of its class times that of the word within the
 class, so each step normalises over a few dozen values instead of the vocabulary.
 Many documents run side by side in *lanes*; a lane's state is set to zero where a
 document begins and carried from window to window until it ends.
+
+Arrays have a row per feature and a column per word, so gates and softmaxes work on
+unbroken rows.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +21,10 @@ HIDDEN = 16
 CLASSES = 32
 #: Steps that gradients flow back through.
 WINDOW = 16
+#: Training starts a longer document's state anew after this many words, so that it fills several lanes.
+STRETCH = 1024
+#: Words whose probabilities are computed together.
+TOGETHER = 4096
 
 
 def class_bounds(shares: np.ndarray, classes: int = CLASSES) -> np.ndarray:
@@ -39,9 +47,9 @@ class Network:
         rng, bounds = np.random.default_rng(1), class_bounds(shares)
         of_class = np.add.reduceat(shares, bounds[:-1])
         weights = {
-            "input": rng.normal(0, 0.3, (len(shares), 3 * hidden)), "state": rng.normal(0, hidden ** -0.5, (hidden, 3 * hidden)),
-            "class": np.zeros((hidden, len(of_class))), "class_bias": np.log(of_class),
-            "word": np.zeros((hidden, len(shares))), "word_bias": np.log(shares / np.repeat(of_class, np.diff(bounds))),
+            "input": rng.normal(0, 0.3, (3 * hidden, len(shares))), "state": rng.normal(0, hidden ** -0.5, (3 * hidden, hidden)),
+            "class": np.zeros((len(of_class), hidden)), "class_bias": np.log(of_class),
+            "word": np.zeros((len(shares), hidden)), "word_bias": np.log(shares / np.repeat(of_class, np.diff(bounds))),
         }
         return cls({k: v.astype(np.float32) for k, v in weights.items()}, bounds)
 
@@ -53,100 +61,125 @@ class Network:
         parts = np.split(values.astype(np.float32), ends[:-1])
         return Network({k: p.reshape(w.shape) for (k, w), p in zip(self.weights.items(), parts)}, self.bounds)
 
-    def step(self, state: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Read one word per lane."""
-        hidden = state.shape[1]
-        read, own = self.weights["input"][words], state @ self.weights["state"]
-        gates = 1 / (1 + np.exp(-(read[:, :2 * hidden] + own[:, :2 * hidden])))
-        reset, keep = gates[:, :hidden], gates[:, hidden:]
-        fresh = np.tanh(read[:, 2 * hidden:] + reset * own[:, 2 * hidden:])
-        return fresh + keep * (state - fresh), (state, own[:, 2 * hidden:], reset, keep, fresh)
+    def step(self, state: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """Read one word per lane; ``read`` holds the words' input weights."""
+        hidden = len(state)
+        own = self.weights["state"] @ state
+        gates = 1 / (1 + np.exp(-(read[:2 * hidden] + own[:2 * hidden])))
+        reset, keep = gates[:hidden], gates[hidden:]
+        fresh = np.tanh(read[2 * hidden:] + reset * own[2 * hidden:])
+        return fresh + keep * (state - fresh), (own[2 * hidden:], reset, keep, fresh)
 
     def outputs(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each target; with ``gradients``, adds to them and returns the states' own."""
-        of = np.searchsorted(self.bounds, targets, "right") - 1
-        rows = np.arange(len(targets))
-        logs, share = _log_softmax(states @ self.weights["class"] + self.weights["class_bias"], of)
+        of = (np.searchsorted(self.bounds, targets, "right") - 1).astype(np.int16)
+        order = np.argsort(of, kind="stable")
+        of, inside, states = of[order], targets[order], states[:, order]
+        ends = np.searchsorted(of, np.arange(len(self.bounds)))
+        logs, share = _log_softmax(self.weights["class"] @ states + self.weights["class_bias"][:, None], of)
         back = None
         if gradients is not None:
-            share[rows, of] -= 1
-            gradients["class"] += states.T @ share
-            gradients["class_bias"] += share.sum(0)
-            back = share @ self.weights["class"].T
-        order = np.argsort(of, kind="stable")
-        ends = np.searchsorted(of[order], np.arange(len(self.bounds)))
-        for k in np.unique(of):
-            first, last = self.bounds[k], self.bounds[k + 1]
-            if last - first == 1:
-                continue
-            at = order[ends[k]:ends[k + 1]]
-            inside = targets[at] - first
-            log, share = _log_softmax(states[at] @ self.weights["word"][:, first:last] + self.weights["word_bias"][first:last], inside)
+            share[of, np.arange(len(of))] -= 1
+            gradients["class"] += share @ states.T
+            gradients["class_bias"] += share.sum(1)
+            back = self.weights["class"].T @ share
+        for k in np.flatnonzero((np.diff(ends) > 0) & (np.diff(self.bounds) > 1)):
+            words, at = slice(self.bounds[k], self.bounds[k + 1]), slice(ends[k], ends[k + 1])
+            own = inside[at] - self.bounds[k]
+            log, share = _log_softmax(self.weights["word"][words] @ states[:, at] + self.weights["word_bias"][words, None], own)
             logs[at] += log
             if gradients is not None:
-                share[np.arange(len(at)), inside] -= 1
-                gradients["word"][:, first:last] += states[at].T @ share
-                gradients["word_bias"][first:last] += share.sum(0)
-                back[at] += share @ self.weights["word"][:, first:last].T
-        return logs, back
+                share[own, np.arange(len(own))] -= 1
+                gradients["word"][words] += share @ states[:, at].T
+                gradients["word_bias"][words] += share.sum(1)
+                back[:, at] += self.weights["word"][words].T @ share
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return logs[places], None if back is None else back[:, places]
 
 
 def _log_softmax(values: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values -= values.max(1, keepdims=True)
-    picked = values[np.arange(len(values)), chosen]
-    shares = np.exp(values)
-    total = shares.sum(1, keepdims=True)
-    shares /= total
-    return picked - np.log(total[:, 0]), shares
+    values -= values.max(0)
+    picked = values[chosen, np.arange(len(chosen))]
+    np.exp(values, out=values)
+    total = values.sum(0)
+    values /= total
+    return picked - np.log(total), values
 
 
-def lanes(documents: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Documents side by side, as words and document numbers (-1: none) by step and lane.
+def _dealt(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Deal pieces to lanes: the pieces in order of their lanes, and the lanes' lengths, longest first.
 
-    Longest first, each goes to the lane that ends first, so lanes end together.
+    Longest first, each piece goes to the lane that ends first, so lanes end together.
     """
-    sizes = np.array([len(d) for d in documents])
-    count = int(np.clip(sizes.sum() // max(1, sizes.max()), min(32, len(documents)), most))
+    count = int(np.clip(sizes.sum() // sizes.max(), min(32, len(sizes)), most))
     loads = [(0, lane) for lane in range(count)]
-    places = []
-    for doc in np.argsort(-sizes, kind="stable"):
+    own: list[list[int]] = [[] for _ in loads]
+    for piece in np.argsort(-sizes, kind="stable"):
         at, lane = heapq.heappop(loads)
-        places.append((doc, at, lane))
-        heapq.heappush(loads, (at + sizes[doc], lane))
-    steps = max(at for at, _ in loads)
-    words, owner = np.zeros((steps, count), np.int32), np.full((steps, count), -1, np.int32)
-    for doc, at, lane in places:
-        words[at:at + sizes[doc], lane] = documents[doc]
-        owner[at:at + sizes[doc], lane] = doc
-    return words, owner
-
-
-def _inputs(words: np.ndarray, owner: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each word (at a document's start, the end token), and where documents start."""
-    starts = np.ones(owner.shape, bool)
-    starts[1:] = owner[1:] != owner[:-1]
-    before = np.full(words.shape, end, np.int32)
-    before[1:] = words[:-1]
-    before[starts] = end
-    return before, starts
+        own[lane].append(piece)
+        heapq.heappush(loads, (at + int(sizes[piece]), lane))
+    loads.sort(reverse=True)
+    return np.concatenate([own[lane] for _, lane in loads]), np.array([at for at, _ in loads])
+
+
+def windows(documents: list[np.ndarray], end: int, most: int, longest: int | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Documents side by side, ``WINDOW`` steps at a time, each array by step and lane.
+
+    Yields the words, their documents' numbers (-1: none), the word before each word (at a
+    document's start, the end token) and where a state begins: at each document's start and,
+    with ``longest``, after every so many words. Lanes that are over are left out, so one very
+    long document takes no room in the others' lanes.
+    """
+    sizes = np.array([len(d) for d in documents])
+    first = np.cumsum(sizes) - sizes
+    words = np.concatenate(documents)
+    before = np.concatenate([[end], words[:-1]])
+    before[first] = end
+    longest = longest or int(sizes.max())
+    pieces = -(-sizes // longest)
+    doc = np.repeat(np.arange(len(sizes)), pieces)
+    skipped = longest * (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    lengths = np.minimum(longest, sizes[doc] - skipped)
+    order, loads = _dealt(lengths, most)
+    lengths, begins = lengths[order], (first[doc] + skipped)[order]
+    ends = np.cumsum(lengths)
+    place = np.arange(len(words)) + np.repeat(begins - ends + lengths, lengths)
+    starts = np.zeros(len(words), bool)
+    starts[ends - lengths] = True
+    owner = np.repeat(doc[order], lengths)
+    words, before = words[place], before[place]
+    lane = np.cumsum(loads) - loads
+    for at in range(0, int(loads[0]), WINDOW):
+        active = int(np.searchsorted(-loads, -at))
+        steps = np.arange(at, min(at + WINDOW, int(loads[0])))[:, None]
+        real = steps < loads[:active]
+        here = np.where(real, lane[:active] + steps, 0)
+        yield words[here], np.where(real, owner[here], -1), before[here], starts[here] & real
 
 
 def log_likelihoods(network: Network, documents: list[np.ndarray], end: int, most_lanes: int = 512) -> np.ndarray:
     """Natural log probability of each whole document; a document is never empty."""
-    words, owner = lanes(documents, most_lanes)
-    before, starts = _inputs(words, owner, end)
     total = np.zeros(len(documents))
-    state = np.zeros((words.shape[1], network.weights["state"].shape[0]), np.float32)
-    for at in range(0, len(words), WINDOW):
-        states = []
-        for t in range(at, min(at + WINDOW, len(words))):
-            state = state * ~starts[t][:, None]
-            state, _ = network.step(state, before[t])
-            states.append(state)
-        here = owner[at:at + WINDOW].ravel()
-        real = here >= 0
-        logs, _ = network.outputs(np.concatenate(states)[real], words[at:at + WINDOW].ravel()[real])
-        np.add.at(total, here[real], logs)
+    state = np.zeros((network.weights["state"].shape[1], most_lanes), np.float32)
+    waiting: list[tuple[np.ndarray, ...]] = []
+
+    def judge() -> None:
+        states, targets, owners = (np.concatenate(parts, axis=-1) for parts in zip(*waiting))
+        logs, _ = network.outputs(states, targets)
+        total[:] += np.bincount(owners, logs, len(total))
+        waiting.clear()
+
+    for words, owner, before, starts in windows(documents, end, most_lanes):
+        state = state[:, :words.shape[1]]
+        for t, read in enumerate(np.moveaxis(network.weights["input"][:, before], 1, 0)):
+            state, _ = network.step(state * ~starts[t], read)
+            real = owner[t] >= 0
+            waiting.append((state[:, real], words[t, real], owner[t, real]))
+        if sum(len(targets) for _, targets, _ in waiting) >= TOGETHER:
+            judge()
+    if waiting:
+        judge()
     return total
 
 
@@ -158,38 +191,42 @@ class Trainer:
         self.mean = {k: np.zeros_like(w) for k, w in network.weights.items()}
         self.spread = {k: np.zeros_like(w) for k, w in network.weights.items()}
 
-    def learn(self, documents: list[np.ndarray], end: int, most_lanes: int = 64) -> None:
-        words, owner = lanes(documents, most_lanes)
-        before, starts = _inputs(words, owner, end)
-        state = np.zeros((words.shape[1], self.network.weights["state"].shape[0]), np.float32)
-        for at in range(0, len(words), WINDOW):
-            state = self._window(state, *(m[at:at + WINDOW] for m in (words, owner, before, starts)))
+    def learn(self, documents: list[np.ndarray], end: int, most_lanes: int = 256) -> None:
+        state = np.zeros((self.network.weights["state"].shape[1], most_lanes), np.float32)
+        for window in windows(documents, end, most_lanes, STRETCH):
+            state = self._window(state[:, :window[0].shape[1]], *window)
 
     def _window(self, state, words, owner, before, starts) -> np.ndarray:
-        network, hidden = self.network, state.shape[1]
+        network, hidden, shape = self.network, len(state), words.shape
         gradients = {k: np.zeros_like(w) for k, w in network.weights.items()}
-        states, kept = [], []
+        inputs = network.weights["input"][:, before]
+        old, states = np.empty((2, hidden, *shape), state.dtype)
+        kept = []
         for t in range(len(words)):
-            state, memory = network.step(state * ~starts[t][:, None], before[t])
-            states.append(state)
+            old[:, t] = state * ~starts[t]
+            state, memory = network.step(old[:, t], inputs[:, t])
+            states[:, t] = state
             kept.append(memory)
-        real = owner.ravel() >= 0
-        back = np.zeros((len(real), hidden), np.float32)
-        _, back[real] = network.outputs(np.concatenate(states)[real], words.ravel()[real], gradients)
-        back = back.reshape(len(words), -1, hidden)
+        real = np.flatnonzero(owner.ravel() >= 0)
+        back = np.zeros((hidden, words.size), state.dtype)
+        _, back[:, real] = network.outputs(states.reshape(hidden, -1)[:, real], words.ravel()[real], gradients)
+        back = back.reshape(hidden, *shape)
         later = np.zeros_like(state)
-        read = np.zeros((len(words), words.shape[1], 3 * hidden), np.float32)
+        read, through = np.empty((2, 3 * hidden, *shape), state.dtype)
         for t in reversed(range(len(words))):
-            old, own, reset, keep, fresh = kept[t]
-            change = back[t] + later
+            own, reset, keep, fresh = kept[t]
+            change = back[:, t] + later
             raw = change * (1 - keep) * (1 - fresh * fresh)
-            read[t] = np.concatenate([raw * own * reset * (1 - reset), change * (old - fresh) * keep * (1 - keep), raw], axis=1)
-            through = read[t].copy()
-            through[:, 2 * hidden:] *= reset
-            gradients["state"] += old.T @ through
-            later = (change * keep + through @ network.weights["state"].T) * ~starts[t][:, None]
-        np.add.at(gradients["input"], before.ravel(), read.reshape(-1, 3 * hidden))
-        self._update(gradients, max(1, int(real.sum())))
+            read[:hidden, t] = raw * own * reset * (1 - reset)
+            read[hidden:2 * hidden, t] = change * (old[:, t] - fresh) * keep * (1 - keep)
+            read[2 * hidden:, t] = raw
+            through[:2 * hidden, t] = read[:2 * hidden, t]
+            through[2 * hidden:, t] = raw * reset
+            later = (change * keep + network.weights["state"].T @ through[:, t]) * ~starts[t]
+        gradients["state"] += through.reshape(3 * hidden, -1) @ old.reshape(hidden, -1).T
+        for row, values in zip(gradients["input"], read.reshape(3 * hidden, -1)):
+            row += np.bincount(before.ravel(), values, len(row)).astype(row.dtype)
+        self._update(gradients, max(1, len(real)))
         return state
 
     def _update(self, gradients: dict[str, np.ndarray], tokens: int) -> None:
@@ -199,4 +236,4 @@ class Trainer:
             self.mean[name] += 0.1 * (slope - self.mean[name])
             self.spread[name] += 0.01 * (slope * slope - self.spread[name])
             mean, spread = self.mean[name] / (1 - 0.9 ** self.updates), self.spread[name] / (1 - 0.99 ** self.updates)
-            weight -= (self.rate * mean / (np.sqrt(spread) + 1e-6)).astype(np.float32)
+            weight -= (self.rate * mean / (np.sqrt(spread) + 1e-6)).astype(weight.dtype)

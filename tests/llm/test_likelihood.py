@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.likelihood import likelihood_report, training_parts
-from clickpulse.llm.recurrent import Network, Trainer, log_likelihoods
+from clickpulse.llm.recurrent import Network, Trainer, log_likelihoods, windows
 from tests.llm.corpus import passages, table
 
 SHARES = np.array([0.4, 0.2, 0.1, 0.1, 0.1, 0.05, 0.03, 0.02])
@@ -52,6 +52,43 @@ def test_probabilities_of_all_documents_add_to_one_and_need_no_window():
     assert np.allclose(together[[0, -1]], log_likelihoods(network, [long], 1)[0], rtol=1e-4)
 
 
+def test_likelihoods_equal_a_plain_loop_over_each_document():
+    network = Network.start(SHARES, hidden=3)
+    rng = np.random.default_rng(5)
+    network = network.with_flat(network.flat() + rng.normal(0, 0.5, network.flat().size))
+    w = {k: v.astype(float) for k, v in network.weights.items()}
+
+    def plain(document: np.ndarray) -> float:
+        state, last, total = np.zeros(3), 1, 0.0
+        for word in document:
+            read, own = w["input"][:, last], w["state"] @ state
+            reset, keep = (1 / (1 + np.exp(-(read[i:i + 3] + own[i:i + 3]))) for i in (0, 3))
+            state = keep * state + (1 - keep) * np.tanh(read[6:] + reset * own[6:])
+            k = int(np.searchsorted(network.bounds, word, "right")) - 1
+            of_class = np.exp(w["class"] @ state + w["class_bias"])
+            first, end = network.bounds[k], network.bounds[k + 1]
+            inside = np.exp(w["word"][first:end] @ state + w["word_bias"][first:end])
+            total += np.log(of_class[k] / of_class.sum()) + np.log(inside[word - first] / inside.sum())
+            last = word
+        return total
+
+    # One document is far longer than all others together, and lanes end at different steps.
+    documents = [rng.integers(0, 8, n) for n in (1, 5000, 1, 17, 16, 40, 33, 2, 90)]
+    assert np.allclose(log_likelihoods(network, documents, 1), [plain(d) for d in documents], rtol=1e-4)
+
+
+def test_training_windows_hold_every_word_once():
+    rng = np.random.default_rng(6)
+    documents = [rng.integers(0, 8, n) for n in (1, 300, 7, 64, 65, 2)]
+    seen = {i: [] for i in range(len(documents))}
+    for words, owner, before, starts in windows(documents, 1, 4, longest=64):
+        for doc, word, last in zip(owner[owner >= 0], words[owner >= 0], before[owner >= 0]):
+            seen[doc].append((last, word))
+        assert not starts[owner < 0].any()
+    for doc, words in enumerate(documents):
+        assert Counter(seen[doc]) == Counter(zip([1, *words[:-1]], words))
+
+
 def test_training_learns_an_order():
     documents = [np.tile([2, 3, 4, 5], 60) for _ in range(64)]
     network = Network.start(SHARES)
