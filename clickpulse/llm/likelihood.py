@@ -27,7 +27,7 @@ VOCABULARY = 1024
 #: At most so many words, the most frequent, have counts that every task holds.
 SHARED_COUNTS = 1 << 17
 #: Training goes over all documents in this many disjoint parts, one after another.
-PARTS = 16
+PARTS = 4
 #: Tokens that run side by side.
 BLOCK_TOKENS = 2_000_000
 END = np.uint64(0xE0D)
