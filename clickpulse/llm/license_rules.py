@@ -2,13 +2,17 @@
 
 A signature is a pattern over lower-case words separated by single spaces, with a
 gate word that a text must hold for the pattern to be tried. Versions and wordings
-multiply each family's names, most specific first.
+multiply each family's names, most specific first. Licence texts, addresses and short
+wordings have rules of their own.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
+from clickpulse.llm.license_texts import ADDRESSES, TEXTS, WORDINGS
+
 
 class Signature(NamedTuple):
     label: str
@@ -32,7 +36,7 @@ FAMILIES = [
     ("gfdl", "documentation", "gnu free documentation licen[sc]e", "1.3 1.2 1.1"),
     ("gpl", "gnu", "gnu general public licen[sc]e|gnu gpl", "3.0 2.0 1.0"),
     ("gpl", "gpl", "gpl", "3.0 2.0 1.0"),
-    ("apache", "apache", "apache software licen[sc]e|apache licen[sc]e|apache", "2.0 1.1 1.0"),
+    ("apache", "apache", "apache software licen[sc]e|apache licen[sc]e", "2.0 1.1 1.0"),
     ("mpl", "mozilla", "mozilla public licen[sc]e", "2.0 1.1 1.0"),
     ("mpl", "mpl", "mpl", "2.0 1.1 1.0"),
     ("epl", "eclipse", "eclipse public licen[sc]e", "2.0 1.0"),
@@ -95,14 +99,23 @@ def _named(label: str, gate: str, names: str, versions: str, confidence: float,
     return [Signature(full, gate, f" {grant}(?:{names}){tail}(?= )", confidence, hint) for full, tail in labels]
 
 
+def _written(label: str, gate: str, pattern: str, confidence: float) -> Signature:
+    """A rule as it is written; its hint is "licen" if that stands outside all groups, which may be left out."""
+    certain = re.sub(r"\((?:[^()]|\([^()]*\))*\)\??", "", pattern)
+    return Signature(label, gate, f" (?:{pattern})(?= )", confidence, "licen" if "licen" in certain else gate)
+
+
 def phrase_signatures() -> list[Signature]:
     return [Signature(label, phrase.split()[0], f" {phrase}(?= )", 1.0, "licen" if "licen" in phrase else phrase.split()[0])
             for phrase, label in PHRASES]
 
 
 def signatures() -> list[Signature]:
-    """All signatures, strongest first: grants before mentions, versions before bare names."""
-    found = []
+    """All signatures, strongest first: texts, addresses, grants, mentions, short wordings; versions before bare names."""
+    found = [_written(*rule, 1.0) for rule in TEXTS + ADDRESSES]
+    for terms in CC_TERMS:
+        address = f"creativecommons org licenses {terms.replace('-', ' ')}(?! (?:nc|sa|nd) )"
+        found += _named(f"cc-{terms}", "creativecommons", address, CC_VERSIONS, 1.0, "")
     for grant, confidence in GRANTS:
         for terms, words in CC_TERMS.items():
             short = terms.replace("-", " ")
@@ -112,4 +125,4 @@ def signatures() -> list[Signature]:
             found += _named(label, gate, names, versions, confidence, grant)
     for label, name, versions in SPDX_IDS:
         found += [s._replace(hint="licen") for s in _named(label, "spdx", name, versions, 1.0, SPDX_TAG)]
-    return found
+    return found + [_written(*rule, 0.8) for rule in WORDINGS]
