@@ -172,10 +172,13 @@ def log_likelihoods(network: Network, documents: list[np.ndarray], end: int, mos
 
     for words, owner, before, starts in windows(documents, end, most_lanes):
         state = state[:, :words.shape[1]]
-        for t, read in enumerate(np.moveaxis(network.weights["input"][:, before], 1, 0)):
-            state, _ = network.step(state * ~starts[t], read)
-            real = owner[t] >= 0
-            waiting.append((state[:, real], words[t, real], owner[t, real]))
+        inputs = network.weights["input"][:, before]
+        states = np.empty((len(state), *words.shape), state.dtype)
+        for t in range(len(words)):
+            state, _ = network.step(state * ~starts[t], inputs[:, t])
+            states[:, t] = state
+        real = np.flatnonzero(owner.ravel() >= 0)
+        waiting.append((states.reshape(len(state), -1)[:, real], words.ravel()[real], owner.ravel()[real]))
         if sum(len(targets) for _, targets, _ in waiting) >= TOGETHER:
             judge()
     if waiting:
