@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from clickpulse.plans import app_reports, message_jobs, reading_reports, traffic_reports, word_reports
@@ -44,6 +46,13 @@ def test_watermark_prefix_is_the_only_global_step(spark, sf0001, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_late_rows_are_ranked_in_small_blocks(spark, sf0001):
+    # One task ranks a whole block; a block of a million events takes hundreds of MB.
+    plan = _plan(app_reports.late_rows_by_batch(spark, sf0001))
+    blocks = {int(float(size)) for size in re.findall(r"FLOOR\(\(cast\(seq#\d+L as double\) / ([\d.E]+)\)\)", plan)}
+    assert blocks and max(blocks) <= 1 << 16
+
+
 def test_parquet_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(app_reports.startups_by_os(spark, sf0001))
     assert "ReadSchema: struct<os:string,event:string,nu:int>" in plan or "struct<os:string,event:string,nu:int>" in plan
