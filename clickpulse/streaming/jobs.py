@@ -173,7 +173,9 @@ def first_seen_messages_stream(records: DataFrame, flag_col: str = "nu2") -> Dat
 
     Arrival order is record time, then topic, partition and offset.
     """
-    events = parse_events(records, keep=("topic", "partition", "offset", "record_ts"))
+    # Only a message with the word, or with an escape that may spell it, can be a startup; the others need no parsing.
+    candidates = records.filter(F.col("value").contains("startup") | F.col("value").contains("\\"))
+    events = parse_events(candidates, keep=("topic", "partition", "offset", "record_ts"))
     startups = events.filter(is_startup())
     return stateful.first_seen_stream(
         startups, flag_col, ["record_ts", "topic", "partition", "offset"], FIRST_SEEN_STREAM_COLUMNS

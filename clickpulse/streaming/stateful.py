@@ -21,6 +21,9 @@ from clickpulse.config import ALERT_COUNT, ALERT_LABEL_SUFFIX, ALERT_THRESHOLD,
 from clickpulse.functions.shipping import ship_by_value
 from clickpulse.operators.bloom import bloom_size
 
+#: Groups that share out the devices seen by an exact first-seen stream.
+SEEN_SHARDS = 1024
+
 
 def _sorted(frames: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = list(frames)
@@ -88,30 +91,41 @@ def threshold_alert_stream(
 
 
 def first_seen_stream(
-    events: DataFrame, flag_col: str, order_cols: list[str], columns: list[str]
+    events: DataFrame, flag_col: str, order_cols: list[str], columns: list[str], shards: int = SEEN_SHARDS
 ) -> DataFrame:
     """Set ``flag_col = 1`` on each device's first row within its device type, devices remembered across batches.
 
-    Rows with a null device or device type pass through unchanged and leave no state.
+    Devices are dealt over ``shards`` groups, so that a micro-batch costs at most that many Python calls
+    however many devices it holds. A group's state is the sorted list of its devices, 16 bytes of SHA-256 each,
+    and is only written when a device joins it. Rows with a null device or device type pass through unchanged
+    and leave no state. A checkpoint keeps the number of shards that it started with.
     """
-    flag_pos = columns.index(flag_col)
 
     def step(key, frames, state: GroupState):
         pdf = _sorted(frames, order_cols)
         flags = pdf[flag_col].fillna(0).astype("int32").to_numpy().copy()
-        has_key = not (pd.isna(key[0]) or pd.isna(key[1]))
-        if has_key and not state.exists and len(pdf):
-            flags[0] = 1
-            state.update((True,))
+        firsts = np.flatnonzero((pdf["_device"].notna() & ~pdf["_device"].duplicated()).to_numpy())
+        if len(firsts):
+            devices = np.array(pdf["_device"].to_numpy()[firsts].tolist(), dtype="S16")
+            seen = np.frombuffer(state.get[0], dtype="S16") if state.exists else np.zeros(0, "S16")
+            new = ~np.isin(devices, seen)
+            if new.any():
+                flags[firsts[new]] = 1
+                state.update((np.sort(np.append(seen, devices[new])).tobytes(),))
         out = pdf[columns].copy()
-        out[columns[flag_pos]] = flags
+        out[flag_col] = flags
         yield out
 
-    schema = events.select(*columns).schema
-    return events.groupBy("device_type", "device").applyInPandasWithState(
+    # The length keeps apart pairs that read the same when joined.
+    device = F.concat(F.length("device_type").cast("string"), F.lit(":"), F.col("device_type"), F.col("device"))
+    keyed = events.withColumn("_device", F.unhex(F.substring(F.sha2(device, 256), 1, 32)))
+    # Rows without a device need no common group and are spread by their order.
+    spread = F.when(F.col("_device").isNotNull(), F.xxhash64("_device")).otherwise(F.xxhash64(*order_cols))
+    rows = keyed.select(F.pmod(spread, F.lit(shards)).alias("_shard"), "_device", *dict.fromkeys([*order_cols, *columns]))
+    return rows.groupBy("_shard").applyInPandasWithState(
         step,
-        outputStructType=schema,
-        stateStructType="seen boolean",
+        outputStructType=events.select(*columns).schema,
+        stateStructType="seen binary",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import random
 import tempfile
@@ -90,6 +91,29 @@ def test_first_seen_stream_matches_batch(spark):
     assert rows_of(streamed) == batch
 
 
+def test_first_seen_stream_keeps_many_devices_in_few_groups(spark, tmp_path):
+    schema, columns = "ts long, device string, device_type string, nu2 int", ["ts", "device", "device_type", "nu2"]
+    rows = [(i, f"d{i % 200}", "phone" if i % 3 else "tv", 0) for i in range(1500)]
+    expected = rows_of(mark_first_seen(spark.createDataFrame(rows, schema), "nu2", ("ts",)).select(*columns))
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for part in (rows[:700], rows[700:]):
+        spark.createDataFrame(part, schema).write.mode("append").parquet(landing)
+        stream = stateful.first_seen_stream(spark.readStream.schema(schema).parquet(landing), "nu2", ["ts"], columns, shards=8)
+        query = runner.run_available(stream, str(tmp_path / "checkpoint"), path=out)
+        assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]) <= 8
+    assert rows_of(spark.read.parquet(out)) == expected
+
+
+def test_first_seen_messages_include_escaped_startups(spark):
+    schema = "topic string, partition int, offset long, value string, record_ts timestamp"
+    events = ["startup", "\\u0073tartup", "view", "start\\u0075p", "startups"]
+    rows = [("t", 0, i, f'{{"event":"{event}","device":"d{i}","deviceType":"tv"}}', datetime.datetime(2024, 1, 1, 0, i))
+            for i, event in enumerate(events)]
+    rows.append(("t", 0, 9, None, datetime.datetime(2024, 1, 1, 1)))
+    got = _run_in_batches(spark, [rows], schema, jobs.first_seen_messages_stream)
+    assert sorted((r.offset, r.nu2) for r in got.collect()) == [(0, 1), (1, 1), (3, 1)]
+
+
 EVENT_SCHEMA = "seq long, event string, time long, product struct<category string, name string>"
 
 
