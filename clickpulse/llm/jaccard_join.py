@@ -234,7 +234,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
 
     postings = nodes.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
     earliest = F.shiftleft(F.col("place").cast("long"), 40) + F.shiftrightunsigned("node", 24)
-    leaders = (postings.groupBy("shingle").agg(
+    # Stored, so that the postings shuffled to find leaders are off the disk before they are shuffled again to meet them.
+    leaders = stored(postings.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min_by("node", earliest).alias("leader"), F.min_by("size", earliest).alias("leader_size"),
         F.min("place").alias("leader_place")).filter("holders > 1").drop("holders"))
     shared = stored(postings.join(leaders, "shingle"))

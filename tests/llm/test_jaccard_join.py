@@ -10,8 +10,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from clickpulse.llm import jaccard_join
 from clickpulse.llm.components import component_roots
 from clickpulse.llm.jaccard_join import _most_common, one_of_each_group, outline, similar_documents
+from clickpulse.llm.storage import stored
 from tests.llm.corpus import odd_rows, passages, table
 
 
@@ -65,6 +67,19 @@ def test_groups_equal_all_pairs(spark, seed):
     assert Counter(map(tuple, similar_documents(table(spark, rows)).collect())) == expected
 
 
+def test_no_step_shuffles_the_postings_twice(spark, monkeypatch):
+    # Postings take more disk than the texts, so one copy of them must be gone before the next is made.
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(jaccard_join, "stored", recorded)
+    similar_documents(table(spark, edited_copies(14)[:40]))
+    assert max(plan.count("posexplode(") for plan in plans) == 1
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = table(spark, edited_copies(13) + [(5000, "same again"), (5001, "same again")])
     groups = similar_documents(docs)
